@@ -20,16 +20,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``. A job cannot run
-    lineage cuts or streams without one, so a missing setting is an error.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``. When neither is
+    set, a ``_checkpoints`` folder inside the session's warehouse (which every executor
+    reaches, since managed tables live there) is set as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
     return root.rstrip("/")
 
 

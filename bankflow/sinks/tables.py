@@ -68,7 +68,7 @@ def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str =
     if "." in name:
         ensure_schema(spark, name.split(".")[0])
     if not table_exists(spark, name):
-        df.limit(0).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
+        spark.createDataFrame([], df.schema).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
     _check_columns(spark, df, name)
     ordered = df.select(*[f.name for f in spark.table(name).schema.fields])
     key = "spark.sql.sources.partitionOverwriteMode"

@@ -31,3 +31,21 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+from bankflow.jobs import operations as ops
+
+OPS_CASES = [
+    (ops.mark_lookup_job, ops.MARK_LOOKUP_SQL),
+    (ops.mark_upsert_job, ops.MARK_UPSERT_SQL),
+    (ops.mark_rewinds_job, ops.MARK_REWINDS_SQL),
+    (ops.audit_append_job, ops.AUDIT_APPEND_SQL),
+    (ops.count_processed_job, ops.COUNT_PROCESSED_SQL),
+    (ops.run_volume_change_job, ops.RUN_VOLUME_CHANGE_SQL),
+    (ops.run_outcomes_daily_job, ops.RUN_OUTCOMES_DAILY_SQL),
+    (ops.late_arrival_report_job, ops.LATE_ARRIVAL_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", OPS_CASES, ids=[c[0].__name__ for c in OPS_CASES])
+def test_operations_job_matches_sql(spark, tables_dir, job, sql):
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
