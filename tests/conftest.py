@@ -33,7 +33,8 @@ def spark(scratch):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tables_dir():
-    """The smallest landing-table folder; the root comes from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def tables_dir(request):
+    """Landing-table folders under TEST_DATA_DIR: the smallest scale, and a small copy
+    with NULLs, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)

@@ -49,3 +49,31 @@ OPS_CASES = [
 @pytest.mark.parametrize("job,sql", OPS_CASES, ids=[c[0].__name__ for c in OPS_CASES])
 def test_operations_job_matches_sql(spark, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+from bankflow.jobs import reconciliation as rec
+from bankflow.jobs import silver_gold as sg
+
+MODEL_CASES = [
+    (rec.auth_clearing_reconciliation_job, rec.AUTH_CLEARING_RECONCILIATION_SQL),
+    (rec.unmatched_auths_aging_job, rec.UNMATCHED_AUTHS_AGING_SQL),
+    (rec.orphan_clearings_job, rec.ORPHAN_CLEARINGS_SQL),
+    (rec.duplicate_clearings_job, rec.DUPLICATE_CLEARINGS_SQL),
+    (rec.settlement_variance_by_merchant_job, rec.SETTLEMENT_VARIANCE_BY_MERCHANT_SQL),
+    (rec.clearing_attribute_mismatch_job, rec.CLEARING_ATTRIBUTE_MISMATCH_SQL),
+    (sg.latest_transaction_version_job, sg.LATEST_TRANSACTION_VERSION_SQL),
+    (sg.silver_transactions_upsert_job, sg.SILVER_TRANSACTIONS_UPSERT_SQL),
+    (sg.silver_transactions_clean_job, sg.SILVER_TRANSACTIONS_CLEAN_SQL),
+    (sg.silver_card_events_job, sg.SILVER_CARD_EVENTS_SQL),
+    (sg.member_dimension_job, sg.MEMBER_DIMENSION_SQL),
+    (sg.date_dimension_job, sg.DATE_DIMENSION_SQL),
+    (sg.transaction_fact_job, sg.TRANSACTION_FACT_SQL),
+    (sg.daily_member_summary_job, sg.DAILY_MEMBER_SUMMARY_SQL),
+    (sg.channel_type_rollup_job, sg.CHANNEL_TYPE_ROLLUP_SQL),
+    (sg.advisory_latest_job, sg.ADVISORY_LATEST_SQL),
+    (sg.compliance_names_unified_job, sg.COMPLIANCE_NAMES_UNIFIED_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
+def test_model_job_matches_sql(spark, tables_dir, job, sql):
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
