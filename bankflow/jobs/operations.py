@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.jobs._common import RUN_CLOCK, RUN_ID, table
@@ -152,3 +154,60 @@ SELECT arrival_date,
        count(*) AS row_count, max(trunc(lag / 1000000))::BIGINT AS max_lag_seconds
 FROM t GROUP BY ALL
 """
+
+
+def sink_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append November's clearings, then December's, to a table in a new layer schema."""
+    from pyspark.sql import functions as F
+
+    clearings = table(spark, tables_dir, "card_clearings")
+    month = F.date_format("posting_date", "yyyy-MM")
+    target = f"{unique_name('bronze_cards')}.card_clearing_raw"
+    save_table(clearings.where(month == "2025-11"), target, mode="append")
+    save_table(clearings.where(month == "2025-12"), target, mode="append")
+    return spark.table(target)
+
+
+SINK_TABLE_SQL = """
+SELECT * FROM card_clearings WHERE strftime(posting_date, '%Y-%m') IN ('2025-11', '2025-12')
+"""
+
+
+def sink_table_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write two batches into a table partitioned by _batch_id, then replace the second."""
+    from pyspark.sql import functions as F
+
+    from bankflow.sinks.tables import write_partitions
+
+    txn = table(spark, tables_dir, "txn_detail")
+    cutoff = F.lit(dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc))
+    batch = F.when(F.col("last_modified_ts") < cutoff, F.lit("B1")).otherwise(F.lit("B2"))
+    tagged = txn.withColumn("_batch_id", batch)
+    target = f"{unique_name('bronze_banking')}.txn_core_raw"
+    write_partitions(tagged.where(F.col("_batch_id") == "B1"), target, "_batch_id")
+    write_partitions(tagged.where(F.col("_batch_id") == "B2"), target, "_batch_id")
+    write_partitions(tagged.where(F.col("_batch_id") == "B2"), target, "_batch_id")
+    return spark.table(target)
+
+
+SINK_TABLE_PARTITIONED_SQL = """
+SELECT *, CASE WHEN last_modified_ts < TIMESTAMPTZ '2025-12-01 00:00:00+00' THEN 'B1' ELSE 'B2' END AS _batch_id
+FROM txn_detail
+"""
+
+
+def sink_jsonl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clearings as JSON Lines twice into one folder and read the folder back."""
+    from bankflow import schemas
+    from bankflow.session import scratch_dir
+    from bankflow.sinks.tables import write_jsonl
+    from bankflow.sources.files import read_jsonl
+
+    clearings = table(spark, tables_dir, "card_clearings")
+    folder = scratch_dir(spark, "jsonl")
+    write_jsonl(clearings, folder)
+    write_jsonl(clearings, folder)
+    return read_jsonl(spark, folder, schemas.CARD_CLEARING)
+
+
+SINK_JSONL_SQL = "SELECT * FROM card_clearings"

@@ -43,6 +43,9 @@ OPS_CASES = [
     (ops.run_volume_change_job, ops.RUN_VOLUME_CHANGE_SQL),
     (ops.run_outcomes_daily_job, ops.RUN_OUTCOMES_DAILY_SQL),
     (ops.late_arrival_report_job, ops.LATE_ARRIVAL_REPORT_SQL),
+    (ops.sink_table_job, ops.SINK_TABLE_SQL),
+    (ops.sink_table_partitioned_job, ops.SINK_TABLE_PARTITIONED_SQL),
+    (ops.sink_jsonl_job, ops.SINK_JSONL_SQL),
 ]
 
 
@@ -77,3 +80,25 @@ MODEL_CASES = [
 @pytest.mark.parametrize("job,sql", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
 def test_model_job_matches_sql(spark, tables_dir, job, sql):
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+from bankflow.jobs import analytics as an
+from bankflow.jobs import fraud as fr
+
+SIGNAL_CASES = [
+    (fr.velocity_features_job, fr.VELOCITY_FEATURES_SQL),
+    (fr.card_testing_bursts_job, fr.CARD_TESTING_BURSTS_SQL),
+    (fr.geo_velocity_conflict_job, fr.GEO_VELOCITY_CONFLICT_SQL),
+    (fr.rapid_atm_withdrawals_job, fr.RAPID_ATM_WITHDRAWALS_SQL),
+    (fr.ctr_daily_cash_job, fr.CTR_DAILY_CASH_SQL),
+    (fr.structuring_detection_job, fr.STRUCTURING_DETECTION_SQL),
+    (fr.merchant_screening_job, fr.MERCHANT_SCREENING_SQL),
+    (fr.shared_card_members_job, fr.SHARED_CARD_MEMBERS_SQL),
+    (an.top_merchants_by_spend_job, an.TOP_MERCHANTS_BY_SPEND_SQL),
+    (an.masked_card_view_job, an.MASKED_CARD_VIEW_SQL),
+    (an.row_filtered_view_job, an.ROW_FILTERED_VIEW_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SIGNAL_CASES, ids=[c[0].__name__ for c in SIGNAL_CASES])
+def test_signal_job_matches_sql(spark, tables_dir, job, sql):
+    assert_same_rows(job(spark, tables_dir), tables_dir, sql)
