@@ -1,5 +1,9 @@
 """Feed file readers: headed CSV, JSON Lines and whole-file JSON documents.
 
+Timestamps are read with Spark's ISO-8601 parsing, which accepts ``Z`` or a numeric
+offset, with or without a fraction of up to six digits; text without an offset is read in
+the session time zone, which the jobs pin to UTC.
+
 Every reader takes a declared schema so nothing is inferred on the hot path. ``mode``
 chooses what happens to a malformed record: ``FAILFAST`` (the default for pipelines) stops
 the read, ``PERMISSIVE`` returns the record with NULL fields.
@@ -41,8 +45,6 @@ def read_csv_typed(
         .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", ISO_TIMESTAMP_FORMAT)
-        .option("timestampNTZFormat", ISO_TIMESTAMP_NTZ_FORMAT)
         .option("dateFormat", DATE_FORMAT)
     )
     if schema is None:
@@ -77,7 +79,6 @@ def read_jsonl(
     return (
         spark.read.schema(schema)
         .option("mode", mode)
-        .option("timestampFormat", ISO_TIMESTAMP_FORMAT)
         .option("dateFormat", DATE_FORMAT)
         .json(path)
     )
@@ -107,7 +108,6 @@ def read_json_documents(
         .option("multiLine", True)
         .option("mode", mode)
         .option("recursiveFileLookup", True)
-        .option("timestampFormat", ISO_TIMESTAMP_FORMAT)
         .json(root)
     )
     prefix = _path_part(root)
