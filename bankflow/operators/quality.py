@@ -210,7 +210,7 @@ def drift_blocks_load(drift: list[tuple]) -> bool:
     return any(r[3] in ("added", "retyped") for r in drift)
 
 
-def approx_uniqueness(df: DataFrame, table_name: str, column: str, rsd: float = 0.01) -> DataFrame:
+def approx_uniqueness(df: DataFrame, table_name: str, column: str, rsd: float = 0.005) -> DataFrame:
     """Estimated duplicates of ``column`` from a HyperLogLog++ sketch.
 
     The sketch is merged across partitions, so memory stays constant however large the

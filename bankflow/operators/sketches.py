@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from bankflow.functions.columns import clean_code, money, parse_iso_timestamp, utc_date
 
-# Relative standard deviation of the distinct-count sketch: two standard deviations stay
-# inside a 5% error bound.
-DISTINCT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketch: far inside a 5% error bound at
+# two standard deviations. At this precision the sketch has 2^16 registers (about 48 KB
+# per group), enough that two ids rarely share a register on small days.
+DISTINCT_RSD = 0.005
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
