@@ -94,3 +94,39 @@ def write_jsonl(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
         .option("dateFormat", DATE_FORMAT)
         .json(path)
     )
+
+
+def upsert_by_key(
+    df: DataFrame, name: str, keys: list[str], partition_by: str, *, fmt: str = "parquet"
+) -> None:
+    """Replace rows of ``name`` that share ``keys`` with the rows of ``df``; insert the rest.
+
+    Keys compare NULL-safely. Only the partitions ``df`` touches are read and rewritten
+    (dynamic partition overwrite), so the cost follows the batch, not the table. The
+    merged rows are checkpointed in the shared checkpoint folder before the overwrite,
+    because the merge reads the partitions it replaces.
+    """
+    from bankflow.session import checkpoint_root
+
+    spark = df.sparkSession
+    if "." in name:
+        ensure_schema(spark, name.split(".")[0])
+    if not table_exists(spark, name):
+        spark.createDataFrame([], df.schema).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
+    columns = spark.table(name).columns
+    touched = df.select(partition_by).distinct()
+    current = spark.table(name).join(touched, partition_by, "left_semi")
+    cond = None
+    for k in keys:
+        c = current[k].eqNullSafe(df[k])
+        cond = c if cond is None else cond & c
+    kept = current.join(df, cond, "left_anti")
+    checkpoint_root(spark)
+    merged = kept.select(*columns).unionByName(df.select(*columns)).checkpoint(eager=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, "dynamic")
+    try:
+        merged.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
