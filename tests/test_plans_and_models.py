@@ -80,3 +80,17 @@ def test_case_candidates_agree_with_signals(spark, tables_dir):
         assert r["score"] > 0 and r["reasons"]
         assert r["structuring"] == (1 if m in structuring else 0)
         assert r["ctr_days"] == ctr.get(m, 0)
+
+
+def test_binned_auc_matches_pairwise_count(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(rng.random(), int(rng.random() < 0.3)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "s double, y int")
+    pos = [s for s, y in rows if y]
+    neg = [s for s, y in rows if not y]
+    exact = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    from bankflow.operators.models import binned_auc
+
+    assert abs(binned_auc(df, "s", "y", bins=1_000_000) - exact) < 1e-9
