@@ -1,11 +1,13 @@
 """Members linked through shared cards and accounts.
 
-Connected components are found by minimum-label propagation on the bipartite graph of
-members and link keys (``A:<account>``, ``C:<card>``): each round, a key takes the
-smallest label of its members and a member the smallest label of its keys. Both steps
-are hash aggregates with map-side combining, and every round's labels are checkpointed
-in the shared checkpoint folder so lineage stays short and a lost executor only costs
-the current round.
+Members holding the same link key (``A:<account>``, ``C:<card>``) are joined by a star
+to the key's smallest member, which keeps connectivity with one edge per member and key
+instead of all pairs. Connected components of that member graph are found with the
+alternating large-star / small-star algorithm (Kiveris et al., "Connected Components in
+MapReduce and Beyond", 2014), which converges in O(log^2 n) rounds: every step is a
+minimum per node (a hash aggregate with map-side combining) and an equi-join. Each step's
+edges are written to the shared checkpoint folder and read back, so lineage and size
+estimates stay short and a lost executor only costs the current step.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bankflow.functions.columns import card_key
 from bankflow.operators.reconcile import auths_once
-from bankflow.session import checkpoint_root
+from bankflow.session import checkpoint_root, materialize, remove_own_folder
 
 MIN_CARD_LENGTH = 12
 
@@ -32,24 +34,57 @@ def link_edges(txn: DataFrame, auths: DataFrame) -> DataFrame:
     return acct.unionByName(cards).distinct()
 
 
-def connected_members(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``member_id, group_id`` where group_id is the smallest member id of its component."""
+def shared_key_edges(edges: DataFrame) -> DataFrame:
+    """Edges of keys held by two or more members; a key with one member links nobody."""
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") >= 2)
+    return edges.join(shared.select("key"), "key", "left_semi")
+
+
+def member_star_edges(edges: DataFrame) -> DataFrame:
+    """Undirected member pairs ``(a, b)``: each member of a key paired with the key's smallest member."""
+    smallest = edges.groupBy("key").agg(F.min("member_id").alias("hub"))
+    pairs = edges.join(smallest, "key").select(F.col("member_id").alias("a"), F.col("hub").alias("b"))
+    return pairs.where(F.col("a") != F.col("b"))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Adjacency ``(u, v)`` in both directions, without self-loops or repeats."""
+    forward = pairs.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    backward = pairs.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    return forward.unionByName(backward).where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(adj: DataFrame) -> DataFrame:
+    """Connect every strictly larger neighbour of u to the smallest node of u's neighbourhood."""
+    low = adj.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    out = adj.where(F.col("v") > F.col("u")).join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _both_ways(out)
+
+
+def _small_star(adj: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    lower = adj.where(F.col("v") < F.col("u"))
+    low = lower.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = lower.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    centre = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return _both_ways(spokes.unionByName(centre))
+
+
+def connected_members(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """``member_id, group_id`` for members on shared keys; group_id is the smallest member
+    id of the component. Members on no shared key are in no group and are not returned."""
     spark = edges.sparkSession
     checkpoint_root(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("member_id").distinct().withColumn("label", F.col("member_id")).checkpoint(eager=True)
+    adj, folder = materialize(_both_ways(member_star_edges(shared_key_edges(edges))), "links")
     for _ in range(max_rounds):
-        key_label = edges.join(labels, "member_id").groupBy("key").agg(F.min("label").alias("label"))
-        proposed = edges.join(key_label, "key").groupBy("member_id").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "member_id", "left").select(
-            "member_id",
-            F.least("label", F.coalesce("proposed", "label")).alias("label"),
-            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
+        large, large_folder = materialize(_large_star(adj), "links")
+        small, small_folder = materialize(_small_star(large), "links")
+        remove_own_folder(spark, large_folder)
+        changed = small.exceptAll(adj).limit(1).count() or adj.exceptAll(small).limit(1).count()
+        remove_own_folder(spark, folder)
+        adj, folder = small, small_folder
         if not changed:
-            return labels.withColumnRenamed("label", "group_id")
+            return adj.groupBy(F.col("u").alias("member_id")).agg(F.least(F.col("u"), F.min("v")).alias("group_id"))
     raise RuntimeError(f"member links did not converge in {max_rounds} rounds")
 
 

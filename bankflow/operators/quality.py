@@ -155,36 +155,52 @@ def _render(c: Column, dtype: T.DataType) -> Column:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Rows, NULLs, exact distinct non-NULL values, minimum and maximum of every column.
 
-    All columns are profiled in one aggregation. NaN is not NULL and counts as one
-    distinct value, but is left out of the minimum and maximum. Strings compare in binary
-    code-point order; minimum and maximum are rendered as text.
+    NaN is not NULL and counts as one distinct value, but is left out of the minimum and
+    maximum. Strings compare in binary code-point order; minimum and maximum are rendered
+    as text. Distinct counts run in their own aggregation: mixed with the other
+    aggregates, Spark's expansion for several distinct counts would copy every full row
+    (long text included) once per distinct count.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
+    fields = df.schema.fields
+    simple = [F.count(F.lit(1)).alias("__rows")]
+    distinct = []
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        usable = c
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            usable = F.when(~F.isnan(c), c)
-        aggs += [
+        usable = F.when(~F.isnan(c), c) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else c
+        simple += [
             F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             _render(F.min(usable), f.dataType).alias(f"lo{i}"),
             _render(F.max(usable), f.dataType).alias(f"hi{i}"),
         ]
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("__rows").alias("row_count"),
-                F.col(f"n{i}").cast("long").alias("null_count"),
-                F.col(f"d{i}").cast("long").alias("distinct_count"),
-                F.col(f"lo{i}").alias("min_value"),
-                F.col(f"hi{i}").alias("max_value"),
+        distinct.append(F.count_distinct(c).alias(f"d{i}"))
+    stats = df.agg(*simple).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f.name).alias("column_name"),
+                        F.col("__rows").alias("row_count"),
+                        F.col(f"n{i}").cast("long").alias("null_count"),
+                        F.col(f"lo{i}").alias("min_value"),
+                        F.col(f"hi{i}").alias("max_value"),
+                    )
+                    for i, f in enumerate(fields)
+                ]
             )
-            for i, f in enumerate(df.schema.fields)
-        ]
+        )
+    )
+    counts = df.agg(*distinct).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct_count"))
+                    for i, f in enumerate(fields)
+                ]
+            )
+        )
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    joined = stats.join(counts, "column_name")
+    return joined.select("column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value")
 
 
 def schema_drift(spark, target: T.StructType, batch: T.StructType) -> DataFrame:

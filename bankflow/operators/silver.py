@@ -56,8 +56,13 @@ def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, *, bucke
         spark.createDataFrame([], batch.schema).write.format("parquet").partitionBy("_bucket").saveAsTable(table)
     touched = batch.select("_bucket").distinct()
     current = spark.table(table).join(touched, "_bucket", "left_semi")
-    merged = latest_versions(current.drop("_bucket").unionByName(batch.drop("_bucket")), with_count=False)
-    merged = merged.withColumn("_bucket", bucket_of("transaction_id", buckets))
+    # Shuffling by bucket lets the per-id maximum run inside each bucket's task, so every
+    # rewritten bucket is written as one file without a second shuffle.
+    rows = current.unionByName(batch).repartition("_bucket")
+    grouped = rows.groupBy("_bucket", "transaction_id").agg(_latest_struct())
+    merged = grouped.select(
+        "transaction_id", *[F.col(f"v.{c}").alias(c) for c in TXN_COLUMNS if c != "transaction_id"], "_bucket"
+    )
     # The merge reads the table it rewrites; a checkpoint in the shared folder cuts that lineage.
     from bankflow.session import checkpoint_root
 

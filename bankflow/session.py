@@ -40,3 +40,23 @@ def unique_name(prefix: str) -> str:
 def scratch_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh folder path under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{unique_name(prefix)}"
+
+
+def materialize(df, prefix: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint root and read it back.
+
+    This cuts lineage like ``checkpoint()``, and the re-read plan's size estimate comes
+    from the written files, so estimates cannot compound across iterations. Returns the
+    re-read frame and its folder.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, prefix)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_folder(spark, path: str) -> None:
+    """Delete a folder this run created with ``materialize``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

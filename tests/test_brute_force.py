@@ -203,3 +203,33 @@ def test_stratified_sample_is_bounded_and_reproducible(spark, tables_dir):
         k = taken.get(s, 0)
         assert abs(k - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
     assert a.drop("stratum").exceptAll(txn).count() == 0
+
+
+def test_profile_columns_against_python(spark, tables_dir):
+    rows = {r["column_name"]: r for r in quality.profile_columns_job(spark, tables_dir).collect()}
+    txn = read_table(spark, tables_dir, "txn_detail")
+    data = txn.collect()
+    assert list(rows) == txn.columns or sorted(rows) == sorted(txn.columns)
+    for i, name in enumerate(txn.columns):
+        values = [r[i] for r in data]
+        present = [v for v in values if v is not None]
+        r = rows[name]
+        assert r["row_count"] == len(values) and r["null_count"] == len(values) - len(present)
+        keyed = {("nan",) if isinstance(v, float) and v != v else (v,) for v in present}
+        assert r["distinct_count"] == len(keyed)
+        if dict(txn.dtypes)[name] == "string" and present:
+            assert r["min_value"] == min(present) and r["max_value"] == max(present)
+
+
+def test_long_member_chain_is_one_group(spark):
+    # Made-up members linked in a chain through shared accounts, numbered out of order.
+    n = 300
+    order = list(range(n))
+    random.Random(5).shuffle(order)
+    edges = []
+    for i in range(n - 1):
+        edges += [(f"MEM{order[i]:05d}", f"A:{i}"), (f"MEM{order[i + 1]:05d}", f"A:{i}")]
+    edges.append(("MEM99999", "A:solo"))
+    df = spark.createDataFrame(edges, "member_id string, key string")
+    got = {r["member_id"]: r["group_id"] for r in graph.connected_members(df, max_rounds=60).collect()}
+    assert set(got.values()) == {"MEM00000"} and len(got) == n
