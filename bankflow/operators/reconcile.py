@@ -17,8 +17,14 @@ MATCH_TOLERANCE = 0.005
 
 
 def auths_once(auths: DataFrame) -> DataFrame:
-    """One authorisation per event_id."""
-    return auths.dropDuplicates(["event_id"])
+    """One authorisation per event_id.
+
+    Authorisations that share an event_id are identical redeliveries, so removing
+    duplicate rows leaves one per event_id. Grouping on the whole row runs as a hash
+    aggregate with map-side combining, where keeping the first row per event_id would
+    need a sort-based aggregate for the text columns.
+    """
+    return auths.distinct()
 
 
 def _clearings_with_event(clearings: DataFrame) -> DataFrame:

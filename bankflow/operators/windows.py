@@ -38,14 +38,15 @@ def trailing_window(
         raise ValueError("bucket_us must be at least the longest span")
     micros = F.unix_micros(F.col(ts))
     base = df.withColumn("_t", micros).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)))
-    own = base.withColumn("_role", F.lit(_OWN))
     next_start = (F.col("_b") + 1) * F.lit(bucket_us)
-    context = (
-        base.where(F.col("_t") >= next_start - F.lit(span_us))
-        .withColumn("_b", F.col("_b") + 1)
-        .withColumn("_role", F.lit(_CONTEXT))
-    )
-    rows = own.unionByName(context)
+    own = F.struct(F.col("_b").alias("b"), F.lit(_OWN).alias("role"))
+    context = F.struct((F.col("_b") + 1).alias("b"), F.lit(_CONTEXT).alias("role"))
+    copies = F.when(F.col("_t") >= next_start - F.lit(span_us), F.array(own, context)).otherwise(F.array(own))
+    # One pass: each row is emitted for its own bucket, plus once more as context for the
+    # next bucket when it lies within the span of that bucket's start.
+    rows = base.withColumn("_c", F.explode(copies)).withColumn("_b", F.col("_c.b")).withColumn(
+        "_role", F.col("_c.role")
+    ).drop("_c")
     part = Window.partitionBy(*keys, "_b").orderBy("_t")
 
     def frame(span: int, include_lower: bool = True) -> Window:
