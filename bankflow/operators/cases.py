@@ -26,7 +26,7 @@ def sar_case_candidates(
     clean: DataFrame, auths: DataFrame, watchlist: DataFrame, blocked: DataFrame
 ) -> DataFrame:
     """Members with at least one signal, their signal counts, reasons and a weighted score."""
-    a = auths_once(auths).where(F.col("member_id").isNotNull())
+    a = auths_once(auths, "member_id", "merchant_name", "card_number").where(F.col("member_id").isNotNull())
     names = compliance_names_unified(watchlist, blocked).select("name_normalized")
     list_hits = (
         a.withColumn("name_normalized", normalize_name("merchant_name"))

@@ -99,7 +99,7 @@ def shared_card_members(auths: DataFrame) -> DataFrame:
     """Cards used by two or more distinct members."""
     from bankflow.functions.columns import parse_iso_timestamp
 
-    a = auths_once(auths).withColumn("card", card_key("card_number")).where(F.length("card") >= MIN_CARD_LENGTH)
+    a = auths_once(auths, "card_number", "member_id", "auth_ts").withColumn("card", card_key("card_number")).where(F.length("card") >= MIN_CARD_LENGTH)
     grouped = a.groupBy("card").agg(
         F.sort_array(F.collect_set("member_id")).alias("members"),
         F.count(F.lit(1)).cast("long").alias("auth_count"),

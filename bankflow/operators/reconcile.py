@@ -16,14 +16,17 @@ from bankflow.functions.columns import clean_code, money
 MATCH_TOLERANCE = 0.005
 
 
-def auths_once(auths: DataFrame) -> DataFrame:
-    """One authorisation per event_id.
-
-    Authorisations that share an event_id are identical redeliveries, so removing
-    duplicate rows leaves one per event_id. Grouping on the whole row runs as a hash
-    aggregate with map-side combining, where keeping the first row per event_id would
-    need a sort-based aggregate for the text columns.
+def auths_once(auths: DataFrame, *columns: str) -> DataFrame:
+    """One authorisation per event_id, with ``event_id`` and the given ``columns`` (all if none).
+
+    Authorisations that share an event_id are identical redeliveries, so after projecting
+    the needed columns, removing duplicate rows leaves one per event_id. Projecting first
+    keeps Parquet column pruning, and grouping on the projected row runs as a hash
+    aggregate with map-side combining (keeping the first row per event_id would need a
+    sort-based aggregate for the text columns).
     """
+    if columns:
+        auths = auths.select("event_id", *[c for c in dict.fromkeys(columns) if c != "event_id"])
     return auths.distinct()
 
 
@@ -31,12 +34,14 @@ def _clearings_with_event(clearings: DataFrame) -> DataFrame:
     return clearings.where(F.col("event_id").isNotNull())
 
 
-def matched_pairs(auths: DataFrame, clearings: DataFrame) -> DataFrame:
+def matched_pairs(auths: DataFrame, clearings: DataFrame, auth_columns: tuple[str, ...] = ()) -> DataFrame:
     """Every (authorisation, clearing) pair sharing an event_id, with a pair ``status``.
 
-    Columns are prefixed ``a_`` (authorisation) and ``c_`` (clearing), plus ``event_id``.
+    Columns are prefixed ``a_`` (authorisation; ``auth_amount`` plus ``auth_columns``) and
+    ``c_`` (clearing), plus ``event_id``.
     """
-    a = auths_once(auths).select("event_id", *[F.col(c).alias(f"a_{c}") for c in auths.columns if c != "event_id"])
+    once = auths_once(auths, "auth_amount", *auth_columns)
+    a = once.select("event_id", *[F.col(c).alias(f"a_{c}") for c in once.columns if c != "event_id"])
     c = _clearings_with_event(clearings).select(
         "event_id", *[F.col(x).alias(f"c_{x}") for x in clearings.columns if x != "event_id"]
     )
@@ -52,7 +57,7 @@ def _pair_status(auth_amount, posted_amount):
 
 def reconcile_auths_clearings(auths: DataFrame, clearings: DataFrame) -> DataFrame:
     """Pairs, authorisations without clearing and clearings without authorisation."""
-    a = auths_once(auths).select("event_id", "auth_amount", F.lit(True).alias("auth_present"))
+    a = auths_once(auths, "auth_amount").select("event_id", "auth_amount", F.lit(True).alias("auth_present"))
     c = _clearings_with_event(clearings).select(
         "event_id", "clearing_id", "posted_amount", F.lit(True).alias("clearing_present")
     )
@@ -87,7 +92,7 @@ def unmatched_auths(auths: DataFrame, clearings: DataFrame, as_of) -> DataFrame:
     """Authorisations no clearing settles, with their age in days at ``as_of``."""
     from bankflow.functions.columns import parse_iso_timestamp, utc_date
 
-    a = auths_once(auths)
+    a = auths_once(auths, "member_id", "merchant_id", "auth_amount", "auth_ts")
     open_ = a.join(_clearings_with_event(clearings).select("event_id"), "event_id", "left_anti")
     auth_date = utc_date(parse_iso_timestamp("auth_ts"))
     return open_.select(
@@ -128,7 +133,7 @@ def settlement_variance_by_merchant(auths: DataFrame, clearings: DataFrame) -> D
     The aggregation is partial on each executor before the shuffle, so a merchant that
     takes a large share of authorisations does not overload one task.
     """
-    pairs = matched_pairs(auths, clearings)
+    pairs = matched_pairs(auths, clearings, ("merchant_id",))
     grouped = pairs.groupBy(F.col("a_merchant_id").alias("merchant_id")).agg(
         F.count(F.lit(1)).cast("long").alias("pairs"),
         F.count_if(F.col("status") == "amount_mismatch").cast("long").alias("mismatched_pairs"),
@@ -142,7 +147,7 @@ def settlement_variance_by_merchant(auths: DataFrame, clearings: DataFrame) -> D
 
 def clearing_attribute_mismatch(auths: DataFrame, clearings: DataFrame) -> DataFrame:
     """Pairs whose member, merchant or country differs between authorisation and clearing."""
-    pairs = matched_pairs(auths, clearings)
+    pairs = matched_pairs(auths, clearings, ("member_id", "merchant_id", "country_code"))
     diff = {f: ~F.col(f"a_{f}").eqNullSafe(F.col(f"c_{f}")) for f in ("member_id", "merchant_id", "country_code")}
     out = pairs.select(
         F.col("c_clearing_id").alias("clearing_id"),

@@ -115,7 +115,7 @@ def silver_card_events(auths: DataFrame, clearings: DataFrame) -> DataFrame:
         F.sum(money("posted_amount")).cast("decimal(18,2)").alias("posted_total"),
         F.min("posting_date").alias("first_posting_date"),
     )
-    a = auths_once(auths).select(
+    a = auths_once(auths, *[c for c in auths.columns if c != "currency_code"]).select(
         "event_id",
         "member_id",
         "merchant_id",
