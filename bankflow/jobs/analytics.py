@@ -70,3 +70,9 @@ ROW_FILTERED_VIEW_SQL = f"""
 SELECT * FROM txn_detail WHERE upper(trim(country_code, {_WS}))
   IN ('US', 'CA')
 """
+
+HEAVY_HITTER_MERCHANTS_SQL = """
+SELECT merchant_id, count(*) AS approx_auths, count(*) / (SELECT count(*) FROM card_auths) AS share
+FROM card_auths WHERE merchant_id IS NOT NULL GROUP BY merchant_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM card_auths)
+"""

@@ -174,3 +174,32 @@ def dq_uniqueness_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     txn = approx_uniqueness(table(spark, tables_dir, "txn_detail"), "txn_detail", "transaction_id")
     auth = approx_uniqueness(table(spark, tables_dir, "card_auths"), "card_auths", "event_id")
     return txn.unionByName(auth)
+
+
+def _quarantine_sql() -> str:
+    from bankflow.jobs.feed_functions import iso_instant_sql
+
+    return f"""
+SELECT event_id, auth_ts, auth_amount, reason FROM (
+  SELECT *, concat_ws(',',
+           CASE WHEN auth_ts IS NOT NULL AND {iso_instant_sql('auth_ts')} IS NULL THEN 'bad_timestamp' END,
+           CASE WHEN auth_amount IS NOT NULL AND (isnan(auth_amount) OR auth_amount < 0) THEN 'bad_amount' END)
+         AS reason
+  FROM card_auths)
+WHERE reason <> ''
+"""
+
+
+QUARANTINE_MALFORMED_AUTHS_SQL = _quarantine_sql()
+
+SCHEMA_DRIFT_CHECK_SQL = """
+SELECT * FROM (VALUES
+  ('event_id', 'string', 'string', 'same'), ('card_number', 'string', NULL, 'missing'),
+  ('member_id', 'string', 'string', 'same'), ('merchant_id', 'string', 'string', 'same'),
+  ('merchant_name', 'string', NULL, 'missing'), ('mcc', 'string', NULL, 'missing'),
+  ('auth_amount', 'double', NULL, 'missing'), ('currency_code', 'string', 'string', 'same'),
+  ('auth_ts', 'timestamp', NULL, 'missing'), ('country_code', 'string', 'string', 'same'),
+  ('is_card_present', 'boolean', NULL, 'missing'), ('clearing_id', NULL, 'string', 'added'),
+  ('posted_amount', NULL, 'double', 'added'), ('posting_date', NULL, 'date', 'added'))
+  AS t(column_name, target_type, batch_type, change)
+"""

@@ -121,3 +121,18 @@ SELECT * FROM p WHERE member_differs OR merchant_differs OR country_differs
 def daily_settlement_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily posted totals per currency, with reversal counts."""
     return reconcile.daily_settlement_totals(table(spark, tables_dir, "card_clearings"))
+
+
+def _daily_settlement_sql() -> str:
+    from bankflow.jobs.silver_gold import _WS, _money_sql
+
+    return f"""
+SELECT posting_date, upper(trim(currency_code, {_WS})) AS currency, count(*) AS clearings,
+       sum({_money_sql('posted_amount')})::DECIMAL(18,2) AS posted_total,
+       count(*) FILTER (WHERE posted_amount < 0) AS reversals,
+       (sum({_money_sql('posted_amount')}) FILTER (WHERE posted_amount < 0))::DECIMAL(18,2) AS reversal_total
+FROM card_clearings GROUP BY 1, 2
+"""
+
+
+DAILY_SETTLEMENT_TOTALS_SQL = _daily_settlement_sql()

@@ -25,6 +25,8 @@ CASES = [
     (q.dq_range_check_job, q.DQ_RANGE_CHECK_SQL),
     (q.dq_run_report_job, q.DQ_RUN_REPORT_SQL),
     (q.dq_rules_quarantine_job, q.DQ_RULES_QUARANTINE_SQL),
+    (q.quarantine_malformed_auths_job, q.QUARANTINE_MALFORMED_AUTHS_SQL),
+    (q.schema_drift_check_job, q.SCHEMA_DRIFT_CHECK_SQL),
 ]
 
 
@@ -63,6 +65,7 @@ MODEL_CASES = [
     (rec.duplicate_clearings_job, rec.DUPLICATE_CLEARINGS_SQL),
     (rec.settlement_variance_by_merchant_job, rec.SETTLEMENT_VARIANCE_BY_MERCHANT_SQL),
     (rec.clearing_attribute_mismatch_job, rec.CLEARING_ATTRIBUTE_MISMATCH_SQL),
+    (rec.daily_settlement_totals_job, rec.DAILY_SETTLEMENT_TOTALS_SQL),
     (sg.latest_transaction_version_job, sg.LATEST_TRANSACTION_VERSION_SQL),
     (sg.silver_transactions_upsert_job, sg.SILVER_TRANSACTIONS_UPSERT_SQL),
     (sg.silver_transactions_clean_job, sg.SILVER_TRANSACTIONS_CLEAN_SQL),
@@ -94,6 +97,7 @@ SIGNAL_CASES = [
     (fr.merchant_screening_job, fr.MERCHANT_SCREENING_SQL),
     (fr.shared_card_members_job, fr.SHARED_CARD_MEMBERS_SQL),
     (an.top_merchants_by_spend_job, an.TOP_MERCHANTS_BY_SPEND_SQL),
+    (an.heavy_hitter_merchants_job, an.HEAVY_HITTER_MERCHANTS_SQL),
     (an.masked_card_view_job, an.MASKED_CARD_VIEW_SQL),
     (an.row_filtered_view_job, an.ROW_FILTERED_VIEW_SQL),
 ]
