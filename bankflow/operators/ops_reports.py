@@ -118,3 +118,13 @@ def batch_lineage(bronze: DataFrame, events: DataFrame) -> DataFrame:
         F.col("audited_rows").cast("long"),
         (has_success & F.coalesce(F.col("audited_rows") == F.col("row_count"), F.lit(False))).alias("committed"),
     )
+
+
+def committed_rows(bronze: DataFrame, events: DataFrame) -> DataFrame:
+    """Bronze rows of committed batches only, which is what downstream readers should see.
+
+    The set of committed batch ids is one row per batch; the semi-join keeps the bronze
+    columns unchanged.
+    """
+    committed = batch_lineage(bronze, events).where(F.col("committed")).select(F.col("batch_id").alias("_batch_id"))
+    return bronze.join(committed, "_batch_id", "left_semi").select(*bronze.columns)

@@ -133,3 +133,18 @@ def test_stamp_lineage_replaces_existing_columns(spark):
     out = stamp_lineage(df, "src", "batch-1", clock)
     assert out.columns == ["a", "_ingestion_timestamp", "_source_system", "_batch_id"]
     assert tuple(out.first()) == ("x", dt.datetime(2026, 1, 1), "src", "batch-1")
+
+
+def test_committed_rows_keep_only_matching_success_batches(spark):
+    from bankflow.operators.ops_reports import batch_lineage, committed_rows
+
+    bronze = spark.createDataFrame([("a", "B1"), ("b", "B1"), ("c", "B2"), ("d", "B3")], "v string, _batch_id string")
+    ts = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    events = spark.createDataFrame(
+        [("r1", "p", "B1", "SUCCESS", 2, ts), ("r1", "p", "B1", "SUCCESS", 2, ts), ("r2", "p", "B2", " success", 5, ts),
+         ("r3", "p", "B3", "FAILED", None, ts)],
+        "run_id string, pipeline_id string, batch_id string, status string, records_processed bigint, ts timestamp",
+    )
+    report = {r["batch_id"]: (r["row_count"], r["audited_rows"], r["committed"]) for r in batch_lineage(bronze, events).collect()}
+    assert report == {"B1": (2, 2, True), "B2": (1, 5, False), "B3": (1, None, False)}
+    assert sorted(r["v"] for r in committed_rows(bronze, events).collect()) == ["a", "b"]
