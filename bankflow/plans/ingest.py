@@ -7,8 +7,9 @@ partition, check it, quarantine what cannot be typed, advance the mark and audit
 Retry safety without a transaction log: bronze tables are partitioned by ``_batch_id`` and
 each run replaces only its own partition, so a retry with the same batch id replaces
 whatever a stopped attempt left. A batch that already has a SUCCESS event is not written
-again. The mark is stored before the audit event, and both after the data, so a stop at
-any point is repaired by re-running with the same batch id.
+again, and a batch that already stored its mark keeps its rows and only gets its missing
+audit event. The mark is stored before the audit event, and both after the data, so a stop
+at any point is repaired by re-running with the same batch id.
 """
 
 from __future__ import annotations
@@ -132,6 +133,12 @@ def ingest(
     run = run.resolve()
     if ops.audit.succeeded(spec.pipeline_id, run.batch_id):
         return RunResult(spec.pipeline_id, run.run_id, run.batch_id, 0, target, skipped=True)
+    if spec.cursor and ops.marks.has_batch(spec.pipeline_id, run.batch_id):
+        # The batch stored its mark but not its audit event. Reading again past the advanced
+        # mark would replace its rows with newer ones, so keep them and only record the event.
+        rows = spark.table(target).where(F.col("_batch_id") == run.batch_id).count()
+        ops.audit.append(run.run_id, spec.pipeline_id, run.batch_id, SUCCESS, rows, run.clock)
+        return RunResult(spec.pipeline_id, run.run_id, run.batch_id, rows, target)
     try:
         batch = spec.build(spark, input_path)
         if spec.cursor:

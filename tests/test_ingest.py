@@ -99,23 +99,27 @@ def test_incremental_loads_each_row_once(spark, feed_root):
     ]
 
 
-def test_stopped_run_retried_with_same_batch_gives_rows_once(spark, feed_root):
+@pytest.mark.parametrize("stop_at", ["written", "checked", "marked"])
+def test_stopped_run_retried_with_same_batch_gives_rows_once(spark, feed_root, stop_at):
     first, whole = _incremental_feeds(feed_root)
     ops = plans.OpsTables(spark, unique_name("ops"))
     target = f"{unique_name('bronze')}.txn"
     plans.run_transactions_incremental(spark, first, target, ops, plans.RunSettings("B1", CLOCK))
 
     def stop(stage):
-        if stage == "written":
+        if stage == stop_at:
             raise plans.StopRun("stop")
 
     with pytest.raises(plans.StopRun):
         plans.run_transactions_incremental(spark, whole, target, ops, plans.RunSettings("B2", CLOCK), on_stage=stop)
-    assert ops.marks.get("core_txn") == "2025-11-02T00:00:00.000001Z"
-    plans.run_transactions_incremental(spark, whole, target, ops, plans.RunSettings("B2", CLOCK))
-    assert spark.table(target).count() == 4
-    statuses = sorted(e["status"] for e in ops.audit.events().where(F.col("batch_id") == "B2").collect())
-    assert statuses == ["FAILED", "SUCCESS"]
+    retried = plans.run_transactions_incremental(spark, whole, target, ops, plans.RunSettings("B2", CLOCK))
+    assert retried.records_processed == 2
+    out = spark.table(target)
+    assert out.count() == 4 and out.where(F.col("_batch_id") == "B2").count() == 2
+    assert ops.marks.get("core_txn") == "2025-12-10T00:00:00Z"
+    assert ops.marks.log().where(F.col("batch_id") == "B2").count() == 1
+    events = ops.audit.events().where(F.col("batch_id") == "B2").collect()
+    assert sorted((e["status"], e["records_processed"]) for e in events) == [("FAILED", None), ("SUCCESS", 2)]
 
 
 # Made-up authorisations: a sparse record, a grouped and a short card number, a bad time,
