@@ -233,3 +233,26 @@ def test_long_member_chain_is_one_group(spark):
     df = spark.createDataFrame(edges, "member_id string, key string")
     got = {r["member_id"]: r["group_id"] for r in graph.connected_members(df, max_rounds=60).collect()}
     assert set(got.values()) == {"MEM00000"} and len(got) == n
+
+
+PARTITION_JOBS = [
+    fraud.velocity_features_job, fraud.geo_velocity_conflict_job, fraud.linked_member_groups_job,
+    fraud.structuring_detection_job, fraud.fuzzy_name_screening_job,
+]
+
+
+@pytest.mark.parametrize("job", PARTITION_JOBS, ids=[j.__name__ for j in PARTITION_JOBS])
+def test_results_do_not_depend_on_partition_count(spark, job):
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set(key, n)
+            results.append(sorted(tuple("" if v is None else str(v) for v in r) for r in job(spark, folder).collect()))
+    finally:
+        spark.conf.set(key, before)
+    assert results[0] == results[1]
