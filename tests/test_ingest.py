@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bankflow import schemas
 from bankflow.plans import ingest as plans
 from bankflow.session import unique_name
-from bankflow.sources import read_csv_typed, read_json_documents, read_jsonl
+from bankflow.sources import read_csv_raw, read_csv_typed, read_json_documents, read_jsonl
 
 UTC = dt.timezone.utc
 CLOCK = dt.datetime(2026, 1, 2, 3, 4, 5, tzinfo=UTC)
@@ -209,3 +209,26 @@ def test_compliance_load_flattens_and_normalises(spark, feed_root):
 def test_unknown_pipeline_name_is_rejected(spark, feed_root):
     with pytest.raises(ValueError):
         plans.run_one(spark, "payments", feed_root, unique_name("bronze"))
+
+
+def test_failing_checks_can_stop_the_run(spark, feed_root):
+    first, _ = _incremental_feeds(feed_root)
+    ops = plans.OpsTables(spark, unique_name("ops"))
+    target = f"{unique_name('bronze')}.txn"
+    with pytest.raises(ValueError):
+        plans.run_transactions_incremental(
+            spark, first, target, ops, plans.RunSettings("B1", CLOCK), fail_on_checks=True
+        )
+    events = ops.audit.events().collect()
+    assert [(e["status"], e["records_processed"]) for e in events] == [("FAILED", None)]
+    assert ops.marks.get("core_txn") == "1970-01-01T00:00:00Z"
+
+
+def test_csv_inference_reads_types_but_loses_leading_zeros(spark, feed_root):
+    folder = _write(os.path.join(feed_root, "inf"), "a.csv", ["id,mcc,amount,ts", "A1,0742,1.5,2025-11-01T00:00:00Z"])
+    df = read_csv_typed(spark, folder)
+    types = dict(df.dtypes)
+    assert types["amount"] == "double" and types["ts"] == "timestamp" and types["mcc"] == "int"
+    assert df.first()["mcc"] == 742
+    raw = read_csv_raw(spark, folder)
+    assert raw.first()["mcc"] == "0742"
