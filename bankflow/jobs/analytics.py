@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.jobs._common import table
-from bankflow.jobs.silver_gold import _WS, _money_sql
+from bankflow.jobs.silver_gold import WHITESPACE_SQL, money_sql
 from bankflow.operators import governance, silver, sketches
 
 ALLOWED_COUNTRIES = ["US", "CA"]
@@ -40,7 +40,7 @@ def top_merchants_by_spend_job(spark: SparkSession, tables_dir: str) -> DataFram
 TOP_MERCHANTS_BY_SPEND_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY posted_total DESC NULLS LAST, merchant_id ASC NULLS FIRST) AS INTEGER)
          AS merchant_rank, merchant_id, posted_total, clearings
-FROM (SELECT merchant_id, sum({_money_sql('posted_amount')})::DECIMAL(18,2) AS posted_total, count(*) AS clearings
+FROM (SELECT merchant_id, sum({money_sql('posted_amount')})::DECIMAL(18,2) AS posted_total, count(*) AS clearings
       FROM card_clearings GROUP BY merchant_id)
 ORDER BY posted_total DESC NULLS LAST, merchant_id ASC NULLS FIRST LIMIT 10
 """
@@ -67,7 +67,7 @@ def row_filtered_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ROW_FILTERED_VIEW_SQL = f"""
-SELECT * FROM txn_detail WHERE upper(trim(country_code, {_WS}))
+SELECT * FROM txn_detail WHERE upper(trim(country_code, {WHITESPACE_SQL}))
   IN ('US', 'CA')
 """
 

@@ -36,12 +36,13 @@ def normalize_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wl.select("watchlist_id", "name", normalize_name("name").alias("name_normalized"))
 
 
-def _sql_chars(chars: str) -> str:
+def sql_chars(chars: str) -> str:
+    """A DuckDB string expression made of the given characters."""
     return " || ".join(f"chr({ord(ch)})" for ch in chars)
 
 
 NORMALIZE_NAME_SQL = f"""
-SELECT watchlist_id, name, upper(trim(name, {_sql_chars(WHITESPACE)})) AS name_normalized
+SELECT watchlist_id, name, upper(trim(name, {sql_chars(WHITESPACE)})) AS name_normalized
 FROM watchlist_entries
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankflow.jobs._common import table
 from bankflow.jobs.feed_functions import iso_instant_sql
-from bankflow.jobs.silver_gold import CLEAN_SQL, LIST_NAMES_SQL, _WS, _money_sql
+from bankflow.jobs.silver_gold import CLEAN_SQL, LIST_NAMES_SQL, WHITESPACE_SQL, money_sql
 from bankflow.operators import fraud, graph, screening, silver
 
 
@@ -31,7 +31,7 @@ def velocity_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 VELOCITY_FEATURES_SQL = f"""
-WITH a AS (SELECT *, epoch_us(auth_instant) AS t, {_money_sql('auth_amount')} AS amt FROM {_TIMED_AUTHS_FILTERED_SQL})
+WITH a AS (SELECT *, epoch_us(auth_instant) AS t, {money_sql('auth_amount')} AS amt FROM {_TIMED_AUTHS_FILTERED_SQL})
 SELECT event_id, card, auth_instant,
        count(*) OVER h AS auths_1h, coalesce(sum(amt) OVER h, 0)::DECIMAL(18,2) AS amount_1h,
        count(*) OVER d AS auths_24h, coalesce(sum(amt) OVER d, 0)::DECIMAL(18,2) AS amount_24h,
@@ -64,7 +64,7 @@ def geo_velocity_conflict_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 GEO_VELOCITY_CONFLICT_SQL = f"""
-WITH a AS (SELECT event_id, card, epoch_us(auth_instant) AS t, upper(trim(country_code, {_WS})) AS country
+WITH a AS (SELECT event_id, card, epoch_us(auth_instant) AS t, upper(trim(country_code, {WHITESPACE_SQL})) AS country
            FROM {_TIMED_AUTHS_FILTERED_SQL} WHERE country_code IS NOT NULL)
 SELECT x.event_id AS first_event, y.event_id AS second_event, x.card, x.country AS first_country,
        y.country AS second_country, ((y.t - x.t) // 60000000)::BIGINT AS minutes_apart
@@ -125,13 +125,13 @@ def merchant_screening_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MERCHANT_SCREENING_SQL = f"""
-WITH m AS (SELECT merchant_id, upper(trim(merchant_name, {_WS})) AS name_normalized, count(*) AS auth_count,
-                  sum({_money_sql('auth_amount')})::DECIMAL(18,2) AS auth_total
+WITH m AS (SELECT merchant_id, upper(trim(merchant_name, {WHITESPACE_SQL})) AS name_normalized, count(*) AS auth_count,
+                  sum({money_sql('auth_amount')})::DECIMAL(18,2) AS auth_total
            FROM (SELECT DISTINCT ON (event_id) * FROM card_auths) GROUP BY 1, 2),
 l AS (SELECT name_normalized,
              coalesce(list_sort(list(DISTINCT watchlist_id) FILTER (WHERE watchlist_id IS NOT NULL)), []) AS watchlist_ids,
              coalesce(list_sort(list(DISTINCT entity_id) FILTER (WHERE entity_id IS NOT NULL)), []) AS blocked_ids,
-             coalesce(bool_or(upper(trim(status, {_WS})) = 'ACTIVE'), false) AS active_block
+             coalesce(bool_or(upper(trim(status, {WHITESPACE_SQL})) = 'ACTIVE'), false) AS active_block
       FROM ({LIST_NAMES_SQL}) WHERE name_normalized IS NOT NULL AND name_normalized <> '' GROUP BY 1)
 SELECT merchant_id, name_normalized, watchlist_ids, blocked_ids, active_block, auth_count, auth_total
 FROM m JOIN l USING (name_normalized)

@@ -124,13 +124,13 @@ def daily_settlement_totals_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _daily_settlement_sql() -> str:
-    from bankflow.jobs.silver_gold import _WS, _money_sql
+    from bankflow.jobs.silver_gold import WHITESPACE_SQL, money_sql
 
     return f"""
-SELECT posting_date, upper(trim(currency_code, {_WS})) AS currency, count(*) AS clearings,
-       sum({_money_sql('posted_amount')})::DECIMAL(18,2) AS posted_total,
+SELECT posting_date, upper(trim(currency_code, {WHITESPACE_SQL})) AS currency, count(*) AS clearings,
+       sum({money_sql('posted_amount')})::DECIMAL(18,2) AS posted_total,
        count(*) FILTER (WHERE posted_amount < 0) AS reversals,
-       (sum({_money_sql('posted_amount')}) FILTER (WHERE posted_amount < 0))::DECIMAL(18,2) AS reversal_total
+       (sum({money_sql('posted_amount')}) FILTER (WHERE posted_amount < 0))::DECIMAL(18,2) AS reversal_total
 FROM card_clearings GROUP BY 1, 2
 """
 
