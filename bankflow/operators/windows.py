@@ -56,3 +56,76 @@ def trailing_window(
 
     out = rows.withColumns(aggregates(frame))
     return out.where(F.col("_role") == _OWN).drop("_t", "_b", "_role")
+
+
+def trailing_totals(
+    df: DataFrame,
+    id_column: str,
+    keys: list[str],
+    ts: str,
+    span_us: int,
+    values: dict[str, Column],
+    *,
+    include_lower: bool = True,
+    slice_us: int = 60_000_000,
+) -> DataFrame:
+    """Count and sums over each row's trailing span, exact and split into short time slices.
+
+    For a row at time t the window is ``[t - span, t]`` (or ``(t - span, t]``), written as
+    C(t) - C(lower), where C(x) is the key's running total of rows at or before x. Each
+    C is the total of the key's earlier slices (a prefix over per-slice totals, one row per
+    key and active slice) plus a running total inside the slice. The lower bound of every
+    row is placed in its own slice as a query point, so no task ever holds more than one
+    key's rows of one slice, however many rows the key has. ``id_column`` must identify
+    rows uniquely; the result adds ``window_count`` and one column per entry of ``values``
+(replacing input columns of the same names).
+    """
+    lower_shift = span_us + (1 if include_lower else 0)
+    names = list(values)
+    base = df.select(id_column, *keys, F.unix_micros(F.col(ts)).alias("_t"), *[values[n].alias(n) for n in names])
+    event = F.struct(F.col("_t").alias("time"), F.lit(0).alias("kind"))
+    query = F.struct((F.col("_t") - F.lit(lower_shift)).alias("time"), F.lit(1).alias("kind"))
+    points = base.withColumn("_p", F.explode(F.array(event, query))).select(
+        id_column, *keys, F.col("_p.time").alias("_time"), F.col("_p.kind").alias("_kind"),
+        *[F.when(F.col("_p.kind") == 0, F.col(n)).alias(n) for n in names],
+    ).withColumn("_s", F.floor(F.col("_time") / F.lit(slice_us)))
+    is_event = (F.col("_kind") == 0).cast("long")
+    per_slice = points.groupBy(*keys, "_s").agg(
+        F.sum(is_event).alias("_n"), *[F.sum(n).alias(f"_sum_{n}") for n in names]
+    )
+    before = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_slice.select(
+        *keys, "_s",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn"),
+        *[F.sum(f"_sum_{n}").over(before).alias(f"_p_{n}") for n in names],
+    )
+    inside = Window.partitionBy(*keys, "_s").orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
+    running = points.select(
+        id_column, *keys, "_s", "_kind",
+        F.sum(is_event).over(inside).alias("_ln"),
+        *[F.sum(n).over(inside).alias(f"_l_{n}") for n in names],
+    )
+    cum = running.join(prefix, [*keys, "_s"]).select(
+        id_column, "_kind",
+        (F.col("_pn") + F.col("_ln")).alias("_c"),
+        *[_add_nullable(F.col(f"_p_{n}"), F.col(f"_l_{n}")).alias(f"_c_{n}") for n in names],
+    )
+    at = cum.where(F.col("_kind") == 0).drop("_kind")
+    low = cum.where(F.col("_kind") == 1).select(
+        id_column, F.col("_c").alias("_lc"), *[F.col(f"_c_{n}").alias(f"_lc_{n}") for n in names]
+    )
+    totals = at.join(low, id_column).select(
+        id_column,
+        (F.col("_c") - F.col("_lc")).alias("window_count"),
+        *[_sub_nullable(F.col(f"_c_{n}"), F.col(f"_lc_{n}")).alias(n) for n in names],
+    )
+    kept = [c for c in df.columns if c not in names and c != "window_count"]
+    return df.select(*kept).join(totals, id_column)
+
+
+def _add_nullable(a: Column, b: Column) -> Column:
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
+def _sub_nullable(a: Column, b: Column) -> Column:
+    return F.when(a.isNull(), F.lit(None)).when(b.isNull(), a).otherwise(a - b)

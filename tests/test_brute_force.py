@@ -256,3 +256,30 @@ def test_results_do_not_depend_on_partition_count(spark, job):
     finally:
         spark.conf.set(key, before)
     assert results[0] == results[1]
+
+
+def test_trailing_totals_split_hot_key_exactly(spark):
+    from decimal import Decimal
+
+    from bankflow.operators.windows import trailing_totals
+
+    rng = random.Random(11)
+    base = dt.datetime(2025, 11, 1)
+    rows = []
+    for i in range(500):
+        key = "hot" if i % 4 else f"k{i % 5}"
+        t = base + dt.timedelta(seconds=rng.randrange(0, 3 * 3600))
+        amount = None if i % 17 == 0 else Decimal(rng.randrange(0, 10000)) / 100
+        rows.append((f"id{i}", key, t, amount))
+    rows.append(("same", "hot", rows[1][2], Decimal("1.00")))
+    df = spark.createDataFrame(rows, "id string, k string, t timestamp, amt decimal(18,2)")
+    hour = dt.timedelta(hours=1)
+    for inclusive in (True, False):
+        out = trailing_totals(df, "id", ["k"], "t", 3_600_000_000, {"amt": F.col("amt")}, include_lower=inclusive,
+                              slice_us=60_000_000)
+        got = {r["id"]: (r["window_count"], r["amt"]) for r in out.collect()}
+        assert len(got) == len(rows)
+        for rid, k, t, _ in rows:
+            inside = [a for _, k2, t2, a in rows if k2 == k and (t - hour <= t2 if inclusive else t - hour < t2) and t2 <= t]
+            present = [a for a in inside if a is not None]
+            assert got[rid] == (len(inside), sum(present) if present else None), rid
