@@ -70,21 +70,28 @@ def _small_star(adj: DataFrame) -> DataFrame:
     return _both_ways(spokes.unionByName(centre))
 
 
+def _fingerprint(adj: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes; equal for equal edge sets."""
+    return tuple(adj.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
 def connected_members(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``member_id, group_id`` for members on shared keys; group_id is the smallest member
     id of the component. Members on no shared key are in no group and are not returned."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     adj, folder = materialize(_both_ways(member_star_edges(shared_key_edges(edges))), "links")
+    before = _fingerprint(adj)
     for _ in range(max_rounds):
         large, large_folder = materialize(_large_star(adj), "links")
         small, small_folder = materialize(_small_star(large), "links")
         remove_own_folder(spark, large_folder)
-        changed = small.exceptAll(adj).limit(1).count() or adj.exceptAll(small).limit(1).count()
         remove_own_folder(spark, folder)
         adj, folder = small, small_folder
-        if not changed:
+        after = _fingerprint(adj)
+        if after == before:
             return adj.groupBy(F.col("u").alias("member_id")).agg(F.least(F.col("u"), F.min("v")).alias("group_id"))
+        before = after
     raise RuntimeError(f"member links did not converge in {max_rounds} rounds")
 
 
