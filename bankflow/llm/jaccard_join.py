@@ -240,7 +240,7 @@ def linked_classes(sets: DataFrame) -> DataFrame:
     pairs = pairs.select("group_key_a", "class_key_a", "group_key_b", "class_key_b").distinct()
     side = lambda x, name: placed.select(F.col("group_key").alias(f"group_key_{x}"), F.col("class_key").alias(f"class_key_{x}"), F.col("set_key").alias(name))
     expanded = pairs.join(side("a", "a"), ["group_key_a", "class_key_a"]).join(side("b", "b"), ["group_key_b", "class_key_b"]).select("a", "b")
-    second = similar_pairs(expanded, sets)
+    second, _ = materialize(similar_pairs(expanded, sets), "links")
     return _classes(first.unionByName(second))
 
 
