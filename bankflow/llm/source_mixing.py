@@ -55,23 +55,28 @@ def _mirrored(number: Column, bits: Column) -> Column:
     return F.conv(F.reverse(F.lpad(F.bin(number), bits, F.lit("0"))), 2, 10).cast("long")
 
 
-def slot_schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``source, slot, block, n_blocks``: which block of which source fills each slot.
-
-    Slots count from 0 to the next power of two above the number of blocks wanted. A source whose
-    stretch is too short for a point has one slot after the others. Sources without words have none.
-    """
+def source_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """One row per source with words to take: its ``n_blocks``, and the stretch of points that fills its slots."""
     everything = Window.partitionBy(F.lit(0))
-    upto = everything.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    ordered = everything.orderBy(F.col("source").asc_nulls_last())
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     used = targets.where("target >= 0.5").withColumn("total", F.sum("target").over(everything)).withColumn("high", F.sum("target").over(upto))
     used = used.withColumn("bits", F.greatest(F.lit(1), F.ceil(F.log2(F.col("total") / block_words))).cast("int")).withColumn("points", F.expr("shiftleft(1L, bits)"))
     cell = lambda at: F.least(F.col("points"), F.greatest(F.lit(0), F.round(at / F.col("total") * F.col("points")))).cast("long")
-    used = used.withColumns({"first": cell(F.col("high") - F.col("target")), "end": cell(F.col("high")), "rank": F.row_number().over(everything.orderBy(F.col("source").asc_nulls_last()))})
-    used = used.withColumn("n_blocks", F.greatest(F.lit(1), F.col("end") - F.col("first")))
-    pages = used.withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1, F.lit(SLOTS_PER_ROW).cast("long")))).repartition("source", "page")
+    used = used.withColumns({"first": cell(F.col("high") - F.col("target")), "end": cell(F.col("high")), "rank": F.row_number().over(ordered)})
+    return used.select("source", F.greatest(F.lit(1), F.col("end") - F.col("first")).alias("n_blocks"), "first", "end", "bits", "points", "rank")
+
+
+def slot_schedule(blocks: DataFrame) -> DataFrame:
+    """``source, slot, block``: which block of which source fills each slot.
+
+    Slots count from 0 to the next power of two above the number of blocks wanted. A source whose
+    stretch is too short for a point has one slot after the others. Sources without words have none.
+    """
+    pages = blocks.withColumn("page", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1, F.lit(SLOTS_PER_ROW).cast("long")))).repartition("source", "page")
     cells = pages.withColumn("block", F.explode(F.sequence("page", F.least(F.col("page") + SLOTS_PER_ROW, F.col("n_blocks")) - 1)))
     slot = F.when(F.col("end") > F.col("first"), _mirrored(F.col("first") + F.col("block"), F.col("bits"))).otherwise(F.col("points") + F.col("rank"))
-    return cells.select("source", slot.alias("slot"), "block", "n_blocks")
+    return cells.select("source", slot.alias("slot"), "block")
 
 
 def shuffled_lines(sizes: DataFrame) -> DataFrame:
@@ -104,8 +109,8 @@ def mixed_pieces(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_shar
     targets, _ = materialize(source_targets(sizes, weights, total_share), "targets")
     named = targets.withColumnRenamed("source", "_source")
     sized = sizes.join(named, sizes["source"].eqNullSafe(named["_source"])).drop("_source")
-    slots = slot_schedule(targets, block_words)
-    counts = slots.groupBy("source").agg(F.max("n_blocks").alias("n_blocks")).withColumnRenamed("source", "_source")
+    blocks, _ = materialize(source_blocks(targets, block_words), "blocks")
+    counts = blocks.select(F.col("source").alias("_source"), "n_blocks")
     lines = shuffled_lines(sized.where("size > 0"))
     lines = lines.join(counts, lines["source"].eqNullSafe(counts["_source"])).drop("_source").withColumn("line", F.round("target").cast("long"))
     turns = lines.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))).withColumn("from", F.col("start") + F.col("turn") * F.col("source_size"))
@@ -113,7 +118,8 @@ def mixed_pieces(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_shar
     near = "sequence(greatest(0L, from * n_blocks div line - 1), least(n_blocks - 1, (to - 1) * n_blocks div line + 1))"
     cut = turns.withColumn("block", F.explode(F.expr(near)))
     cut = cut.withColumns({"low": F.expr("greatest(from, block * line div n_blocks)"), "high": F.expr("least(to, (block + 1) * line div n_blocks)")}).where("high > low")
-    slots = slots.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "slot")
+    # The schedule grows with the corpus, though Spark takes it for small as it comes from few rows.
+    slots = slot_schedule(blocks).select(F.col("source").alias("_source"), F.col("block").alias("_block"), "slot").hint("merge")
     taken = cut.join(slots, cut["source"].eqNullSafe(slots["_source"]) & (cut["block"] == slots["_block"]))
     pieces = taken.select("slot", "row", "doc_id", "turn", (F.col("low") - F.col("from")).alias("first_word"), (F.col("high") - F.col("low")).alias("words"))
     return sized, pieces

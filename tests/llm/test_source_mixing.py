@@ -47,7 +47,7 @@ def test_taken_words_meet_the_targets(docs_of):
 
 def test_every_stretch_of_the_schedule_has_the_mix(spark):
     targets = spark.createDataFrame([("a", 60_000, 50_000.0), ("b", 60_000, 30_000.0), ("c", 60_000, 20_000.0), ("tiny", 1, 1.0)], "source string, source_size long, target double")
-    slots = sm.slot_schedule(targets).orderBy("slot").collect()
+    slots = sm.slot_schedule(sm.source_blocks(targets)).orderBy("slot").collect()
     assert len({r.slot for r in slots}) == len(slots)
     assert {r.source for r in slots} == {"a", "b", "c", "tiny"}
     for at in range(0, 900, 100):
