@@ -9,10 +9,11 @@ from the start. Four exact filters and a check then lead to the links:
 2. *Prefix.* With shingles in one global order, the common ones last, similar sets share a
    shingle within the first quarter of each.
 3. *Groups.* Sets of equal size and prefix form a group and are filtered as one.
-4. *Size.* Partners' sizes differ by a quarter at most.
+4. *Size and place.* Partners' sizes differ by a quarter at most, and what follows their first common
+   shingle is long enough.
 
 Candidates are checked in two steps, since only connected classes are wanted. First each set is checked
-against one hub per prefix shingle, which links most copies without forming all pairs. Then
+against one hub per prefix shingle, the one most like all others, which links most copies without forming all pairs. Then
 groups that share a prefix shingle but lie in different classes are paired, expanded and
 checked, so no link between classes is missed.
 """
@@ -158,7 +159,9 @@ def near_copy_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
-    """``set_key, n_shingles, group_key, prefix``: each set's first shingles in the global order.
+    """``set_key, n_shingles, group_key, centre, prefix``: each set's first shingles in the global order.
+
+    ``centre`` is how common its shingles are on average; an original has more of that than its edited copies.
 
     That order is by hash, but shingles in more than one of ``COMMON_SHINGLES``-th of all
     postings come last, by how common they are. There are fewer of those than ``COMMON_SHINGLES``, so
@@ -175,7 +178,7 @@ def prefixes(sets: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = shared.value
         for batch in batches:
-            found, groups = [], []
+            found, groups, centres = [], [], []
             for size, shingles in zip(batch.column("n_shingles").to_pylist(), batch.column("shingles")):
                 s = np.asarray(shingles.values)
                 common = np.zeros(len(s), np.int64)
@@ -184,13 +187,14 @@ def prefixes(sets: DataFrame) -> DataFrame:
                     common = np.where(hashes[at] == s, counts[at], 0)
                 prefix = s[np.lexsort((s, common))[: size - (size * PERCENT + 99) // 100 + 1]]
                 found.append(prefix)
+                centres.append(common.sum() / size)
                 groups.append(_set_key(np.sort(prefix).view(np.uint64)) ^ size)
             bounds = np.cumsum([0, *map(len, found)]).astype(np.int32)
             flat = pa.array(np.concatenate(found))
-            columns = [batch.column("set_key"), batch.column("n_shingles"), pa.array(groups, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds), flat)]
-            yield pa.RecordBatch.from_arrays(columns, names=["set_key", "n_shingles", "group_key", "prefix"])
+            columns = [batch.column("set_key"), batch.column("n_shingles"), pa.array(groups, pa.int64()), pa.array(centres, pa.float64()), pa.ListArray.from_arrays(pa.array(bounds), flat)]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_key", "n_shingles", "group_key", "centre", "prefix"])
 
-    return sets.mapInArrow(run, f"{_SET}, group_key long, prefix array<long>")
+    return sets.mapInArrow(run, f"{_SET}, group_key long, centre double, prefix array<long>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -210,8 +214,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def _sizes_fit(x: str, y: str):
-    return F.least(x, y) * 100 >= F.greatest(x, y) * PERCENT
+def _can_match(size_a: str, size_b: str, at_a: str = "0", at_b: str = "0") -> str:
+    """Whether sets whose first common shingle stands at these places can share enough."""
+    return f"least({size_a} - {at_a}, {size_b} - {at_b}) * {100 + PERCENT} >= ({size_a} + {size_b}) * {PERCENT}"
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -220,26 +225,38 @@ def _classes(links: DataFrame) -> DataFrame:
     return connected_members(ends).select(F.col("member_id").alias("set_key"), F.col("group_id").alias("class_key"))
 
 
+def _open_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``list_key, group_key, class_key, n_shingles, at`` for groups that share a prefix shingle with another class.
+
+    Shingles held by exactly the same groups would give the same pairs, so they count as one list,
+    recognised by the number and the sum of hashes of its groups; ``at`` is a group's first place in it.
+    """
+    placed = members.join(classes, "set_key", "left").withColumn("class_key", F.coalesce("class_key", "set_key"))
+    postings = placed.select("group_key", "class_key", "n_shingles", F.posexplode("prefix").alias("at", "shingle")).distinct()
+    holders = F.sum(F.xxhash64("group_key", "class_key").cast("decimal(38,0)"))
+    lists = postings.groupBy("shingle").agg(F.xxhash64(holders, F.count(F.lit(1))).alias("list_key"), F.min("class_key").alias("low"), F.max("class_key").alias("high"))
+    shared = postings.join(lists.where("low <> high").select("shingle", "list_key"), "shingle")
+    return shared.groupBy("list_key", "group_key", "class_key", "n_shingles").agg(F.min("at").alias("at"))
+
+
 def linked_classes(sets: DataFrame) -> DataFrame:
     """``set_key, class_key`` for every set that is linked to another; a class holds all that links reach."""
     members, _ = materialize(prefixes(sets), "prefixes")
-    postings = members.select("set_key", "n_shingles", "group_key", F.explode("prefix").alias("shingle"))
-    hubs = postings.groupBy("shingle").agg(F.min(F.struct("set_key", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle", "hub")
-    spokes = postings.join(hubs, "shingle").where("set_key <> hub.set_key").where(_sizes_fit("n_shingles", "hub.n_shingles"))
+    postings = members.select("set_key", "n_shingles", "centre", F.explode("prefix").alias("shingle"))
+    hubs = postings.groupBy("shingle").agg(F.max(F.struct("centre", "set_key", "n_shingles")).alias("hub"), F.count(F.lit(1)).alias("sets")).where("sets > 1").select("shingle", "hub")
+    spokes = postings.join(hubs, "shingle").where("set_key <> hub.set_key").where(_can_match("n_shingles", "hub.n_shingles"))
     tried = spokes.select(F.col("set_key").alias("a"), F.col("hub.set_key").alias("b")).distinct()
     first, _ = materialize(similar_pairs(tried, sets), "links")
     classes, _ = materialize(_classes(first), "classes")
 
-    placed = members.join(classes, "set_key", "left").withColumn("class_key", F.coalesce("class_key", "set_key"))
-    groups = placed.select("group_key", "n_shingles", "class_key", F.explode("prefix").alias("shingle")).distinct()
-    split = groups.groupBy("shingle").agg(F.min("class_key").alias("low"), F.max("class_key").alias("high")).where("low <> high").select("shingle")
-    open_groups = groups.join(split, "shingle", "left_semi")
-    left = open_groups.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("group_key", "n_shingles", "class_key")])
-    right = open_groups.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("group_key", "n_shingles", "class_key")])
-    pairs = left.join(right, "shingle").where("class_key_a < class_key_b").where(_sizes_fit("n_shingles_a", "n_shingles_b"))
+    groups, _ = materialize(_open_groups(members, classes), "open_groups")
+    side = lambda x: groups.select("list_key", *[F.col(c).alias(f"{c}_{x}") for c in ("group_key", "class_key", "n_shingles", "at")])
+    apart = F.expr("class_key_a < class_key_b") & F.expr(_can_match("n_shingles_a", "n_shingles_b", "at_a", "at_b"))
+    pairs = side("a").join(side("b").withColumnRenamed("list_key", "list_key_b"), (F.col("list_key") == F.col("list_key_b")) & apart)
     pairs = pairs.select("group_key_a", "class_key_a", "group_key_b", "class_key_b").distinct()
-    side = lambda x, name: placed.select(F.col("group_key").alias(f"group_key_{x}"), F.col("class_key").alias(f"class_key_{x}"), F.col("set_key").alias(name))
-    expanded = pairs.join(side("a", "a"), ["group_key_a", "class_key_a"]).join(side("b", "b"), ["group_key_b", "class_key_b"]).select("a", "b")
+    placed = members.join(classes, "set_key", "left").withColumn("class_key", F.coalesce("class_key", "set_key"))
+    inside = lambda x: placed.select(F.col("group_key").alias(f"group_key_{x}"), F.col("class_key").alias(f"class_key_{x}"), F.col("set_key").alias(x))
+    expanded = pairs.join(inside("a"), ["group_key_a", "class_key_a"]).join(inside("b"), ["group_key_b", "class_key_b"]).select("a", "b")
     second, _ = materialize(similar_pairs(expanded, sets), "links")
     return _classes(first.unionByName(second))
 
