@@ -56,16 +56,18 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, set_key, n_shingles`` of every row."""
+    """``doc_id, set_key, n_shingles`` of every row, and ``sampled``, its shingles in the sampled part of the hash range."""
+    top = np.uint64(int(SAMPLED_RANGE * 2**64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                sets = [(_set_key(s), len(s)) for s in shingle_sets(part.column("text"), SHINGLE_WORDS)]
-                keys, sizes = zip(*sets)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32())], names=["doc_id", "set_key", "n_shingles"])
+                sets = [(_set_key(s), len(s), np.searchsorted(s, top)) for s in shingle_sets(part.column("text"), SHINGLE_WORDS)]
+                keys, sizes, sampled = zip(*sets)
+                columns = [pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(sampled, pa.int32())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "set_key", "n_shingles", "sampled"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {_SET}")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {_SET}, sampled int")
 
 
 def _sampled_blocks(docs: DataFrame, blocks: int) -> DataFrame:
@@ -111,7 +113,7 @@ def _sampled_blocks(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 def repeated_counts(docs: DataFrame) -> DataFrame:
-    """``set_key, sampled, repeated``: per set and hash range, its sampled shingles and those that another set has too."""
+    """``set_key, repeated``: per hash range, the sampled shingles of a set that another set has too, where there are any."""
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,19 +132,18 @@ def repeated_counts(docs: DataFrame) -> DataFrame:
         owner, value = owner[first], value[first]
         same = value[1:] == value[:-1]
         repeated = np.concatenate(([False], same)) | np.concatenate((same, [False]))
-        keys, at = np.unique(owner, return_inverse=True)
-        columns = [pa.array(keys), pa.array(np.bincount(at).astype(np.int32)), pa.array(np.bincount(at, repeated).astype(np.int32))]
-        yield pa.RecordBatch.from_arrays(columns, names=["set_key", "sampled", "repeated"])
+        keys, counts = np.unique(owner[repeated], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int32))], names=["set_key", "repeated"])
 
     placed = _sampled_blocks(docs, blocks).repartitionById(blocks, "block").select("owners", "counts", "shingles")
-    return placed.mapInArrow(run, "set_key long, sampled int, repeated int")
+    return placed.mapInArrow(run, "set_key long, repeated int")
 
 
 def near_copy_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
     """``set_key, n_shingles, shingles`` (array of long) of the sets that pass the first filter."""
-    counts = repeated_counts(docs).groupBy("set_key").agg(F.sum("sampled").alias("sampled"), F.sum("repeated").alias("repeated"))
-    sets = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("docs"))
-    missing = F.coalesce(F.col("sampled") - F.col("repeated"), F.lit(0))
+    counts = repeated_counts(docs).groupBy("set_key").agg(F.sum("repeated").alias("repeated"))
+    sets = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sampled").alias("sampled"))
+    missing = F.col("sampled") - F.coalesce("repeated", F.lit(0))
     left = sets.join(counts, "set_key", "left").where(missing * 100 <= F.col("n_shingles") * (100 - PERCENT)).select("doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,9 @@ def _logit(weights: np.ndarray, view: str) -> Column:
 
 
 def _fit(rows: DataFrame, view: str) -> np.ndarray:
-    model = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001, maxIter=40).fit(rows.select(array_to_vector(F.col(view)).alias("x"), "label"))
+    """Weights of a logistic regression. The sample is small, so one task reads it and a step costs one short job."""
+    examples = rows.select(array_to_vector(F.col(view)).alias("x"), "label").coalesce(1)
+    model = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001, maxIter=25).fit(examples)
     return np.append(model.coefficients.toArray(), model.intercept)
 
 
@@ -95,7 +97,6 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> tuple[n
     pool = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id")).limit(MAX_POOL)
     sample = F.broadcast(chosen.unionByName(pool.withColumn("label", F.lit(None).cast("double"))))
     rows, _ = materialize(_features(_inputs(docs).join(sample, "doc_id").select("doc_id", "label", "text", "lang", "source", "n_chars")), "features")
-    rows = rows.coalesce(4)
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(10)) < HELD_OUT_TENTHS
     taught, held_out, pool = rows.where(F.col("label").isNotNull() & ~fold), rows.where(F.col("label").isNotNull() & fold), rows.where(F.col("label").isNull())
     if min(part.select("label").distinct().count() for part in (taught, held_out)) < 2:
