@@ -15,8 +15,8 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # ISO-8601 text accepted as an instant: date, 'T', time, optional fraction of up to six
 # digits, then 'Z', a numeric offset or nothing (read as UTC).
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -89,7 +89,10 @@ def card_key(card_number: Column | str) -> Column:
 
 
 def money(amount: Column | str) -> Column:
-    """Exact money: decimal(18,2) rounded half up; NaN and infinities become NULL."""
+    """Exact money: decimal(18,2) rounded half up; NaN and infinities become NULL.
+
+    An amount too large for the type fails the query instead of going missing from totals.
+    """
     a = _col(amount)
-    finite = a.isNotNull() & ~F.isnan(a) & (F.abs(a) < F.lit(1e16))
+    finite = a.isNotNull() & ~F.isnan(a) & (F.abs(a) < F.lit(float("inf")))
     return F.when(finite, F.round(a.cast("decimal(38,10)"), 2).cast("decimal(18,2)"))

@@ -104,7 +104,7 @@ def transaction_rules() -> list[Rule]:
         Rule("cursor_present", F.col("last_modified_ts").isNotNull()),
         Rule("amount_range", amount.isNotNull() & ~F.isnan(amount) & amount.between(1.0, 250000.0)),
         Rule("known_type", F.col("transaction_type").isin(KNOWN_TYPES)),
-        Rule("currency_iso", currency.isNull() | currency.rlike("^[A-Z]{3}$")),
+        Rule("currency_iso", currency.isNull() | currency.rlike(r"^[A-Z]{3}\z")),
     ]
 
 

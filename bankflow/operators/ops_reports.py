@@ -101,14 +101,16 @@ def table_freshness(tables: dict[str, DataFrame], now: dt.datetime) -> DataFrame
     )
 
 
-def batch_lineage(bronze: DataFrame, events: DataFrame) -> DataFrame:
+def batch_lineage(bronze: DataFrame, events: DataFrame, pipeline_id: str | None = None) -> DataFrame:
     """Each batch in a bronze table with its latest SUCCESS event and whether it is committed.
 
     A batch is committed when a SUCCESS event exists and its row count equals the rows
-    found in the table; readers keep only committed batches.
+    found in the table; readers keep only committed batches. Loads can share a batch id, so name
+    the table's pipeline where ``events`` holds several.
     """
     counts = bronze.groupBy("_batch_id").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-    ok = _distinct_events(events).where(clean_code("status") == "SUCCESS")
+    own = events if pipeline_id is None else events.where(F.col("pipeline_id") == pipeline_id)
+    ok = _distinct_events(own).where(clean_code("status") == "SUCCESS")
     latest = ok.groupBy("batch_id").agg(F.max_by("records_processed", F.struct("ts", "run_id")).alias("audited_rows"))
     joined = counts.join(latest, counts["_batch_id"] == latest["batch_id"], "left")
     has_success = F.col("batch_id").isNotNull()
@@ -120,11 +122,11 @@ def batch_lineage(bronze: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def committed_rows(bronze: DataFrame, events: DataFrame) -> DataFrame:
+def committed_rows(bronze: DataFrame, events: DataFrame, pipeline_id: str | None = None) -> DataFrame:
     """Bronze rows of committed batches only, which is what downstream readers should see.
 
     The set of committed batch ids is one row per batch; the semi-join keeps the bronze
     columns unchanged.
     """
-    committed = batch_lineage(bronze, events).where(F.col("committed")).select(F.col("batch_id").alias("_batch_id"))
+    committed = batch_lineage(bronze, events, pipeline_id).where(F.col("committed")).select(F.col("batch_id").alias("_batch_id"))
     return bronze.join(committed, "_batch_id", "left_semi").select(*bronze.columns)

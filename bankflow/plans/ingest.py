@@ -29,7 +29,7 @@ from bankflow.operators.lineage import flatten_array, stamp_lineage, union_by_na
 from bankflow.operators.marks import EPOCH_MARK, MarkStore, filter_after_mark, filter_missing_cursor
 from bankflow.operators.quality import Check, NullCheck, UniquenessCheck, run_report
 from bankflow.session import use_utc
-from bankflow.sinks.tables import ensure_schema, save_table, write_partitions
+from bankflow.sinks.tables import ensure_schema, save_table, table_exists, write_partitions
 from bankflow.sources.files import read_csv_typed, read_json_documents, read_jsonl
 
 # Sub-folder of each feed under an input root.
@@ -133,10 +133,12 @@ def ingest(
     run = run.resolve()
     if ops.audit.succeeded(spec.pipeline_id, run.batch_id):
         return RunResult(spec.pipeline_id, run.run_id, run.batch_id, 0, target, skipped=True)
-    if spec.cursor and ops.marks.has_batch(spec.pipeline_id, run.batch_id):
+    marked = spec.cursor and ops.marks.has_batch(spec.pipeline_id, run.batch_id) and table_exists(spark, target)
+    rows = spark.table(target).where(F.col("_batch_id") == run.batch_id).count() if marked else 0
+    if rows:
         # The batch stored its mark but not its audit event. Reading again past the advanced
         # mark would replace its rows with newer ones, so keep them and only record the event.
-        rows = spark.table(target).where(F.col("_batch_id") == run.batch_id).count()
+        # A mark without rows is a rewind set by hand under this batch id, so the load goes on.
         ops.audit.append(run.run_id, spec.pipeline_id, run.batch_id, SUCCESS, rows, run.clock)
         return RunResult(spec.pipeline_id, run.run_id, run.batch_id, rows, target)
     try:
@@ -146,7 +148,7 @@ def ingest(
             batch = filter_after_mark(filter_missing_cursor(batch, spec.cursor), spec.cursor, mark)
         stamped = stamp_lineage(batch, spec.source_system, run.batch_id, run.clock)
         extra = {"max_cursor": F.max(spec.cursor)} if spec.cursor else {}
-        metrics = write_counted(stamped, lambda d: write_partitions(d, target, "_batch_id"), **extra)
+        metrics = write_counted(stamped, lambda d: write_partitions(d, target, "_batch_id", value=run.batch_id), **extra)
         rows = int(metrics["rows"])
         _stage(on_stage, "written")
 
@@ -155,7 +157,7 @@ def ingest(
         save_table(report, ops.check_results, mode="append")
         if spec.quarantine is not None:
             bad = stamp_lineage(spec.quarantine(spark, input_path), spec.source_system, run.batch_id, run.clock)
-            write_partitions(bad, ops.quarantine(spec.pipeline_id), "_batch_id")
+            write_partitions(bad, ops.quarantine(spec.pipeline_id), "_batch_id", value=run.batch_id)
         if fail_on_checks:
             failed = spark.table(ops.check_results).where(
                 (F.col("run_id") == run.run_id) & ~F.col("passed")

@@ -57,9 +57,12 @@ def save_table(
     writer.saveAsTable(name)
 
 
-def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str = "parquet") -> None:
+def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str = "parquet", value: str | None = None) -> None:
     """Write ``df`` into ``name``, replacing only the partitions that ``df`` holds.
 
+    With ``value``, all rows belong to that partition and exactly it is replaced, so a batch
+    without rows leaves none behind.
+
     The table is created partitioned by ``partition_by`` on first use. Later writes use
     dynamic partition overwrite, so a retried batch replaces its own partition and leaves
     every other partition alone. The session setting is restored afterwards.
@@ -71,6 +74,10 @@ def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str =
         spark.createDataFrame([], df.schema).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
     _check_columns(spark, df, name)
     ordered = df.select(*[f.name for f in spark.table(name).schema.fields])
+    if value is not None:
+        literal = value.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_by} = '{literal}') SELECT * FROM {{rows}}", rows=ordered.drop(partition_by))
+        return
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
@@ -123,6 +130,10 @@ def upsert_by_key(
     kept = current.join(df, cond, "left_anti")
     checkpoint_root(spark)
     merged = kept.select(*columns).unionByName(df.select(*columns)).checkpoint(eager=True)
+    if value is not None:
+        literal = value.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_by} = '{literal}') SELECT * FROM {{rows}}", rows=ordered.drop(partition_by))
+        return
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")

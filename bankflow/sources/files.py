@@ -35,7 +35,7 @@ def read_csv_typed(
 
     With a schema, the header must name the schema's columns in the same order
     (``enforceSchema=false``), so a reordered or renamed file fails instead of binding by
-    position. Without one, types are inferred (an extra pass over the data; identifiers may
+    position. A quote inside a quoted field is doubled. Without one, types are inferred (an extra pass over the data; identifiers may
     lose leading zeros, so pipelines always pass a schema). Text keeps its spaces, empty
     fields are NULL and ``NaN`` stays NaN.
     """
@@ -43,6 +43,7 @@ def read_csv_typed(
         spark.read.option("header", True)
         .option("mode", mode)
         .option("multiLine", multi_line)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", DATE_FORMAT)
@@ -61,6 +62,7 @@ def read_csv_raw(spark: SparkSession, path: str, *, multi_line: bool = False) ->
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -114,7 +116,8 @@ def read_json_documents(
     relative = F.regexp_extract(
         F.col("_metadata.file_path"), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?" + _regex_quote(prefix) + "/(.*)$", 1
     )
-    return df.select(relative.alias(source_column), *[F.col(f.name) for f in schema.fields])
+    decoded = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+    return df.select(decoded.alias(source_column), *[F.col(f.name) for f in schema.fields])
 
 
 def _regex_quote(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _stream_id(checkpoint: str) -> str:
+    """Names a stream by its checkpoint folder, since every stream counts its epochs from zero."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+
 def start_card_ingest(
     spark: SparkSession,
     folder: str,
@@ -43,14 +49,16 @@ def start_card_ingest(
 ) -> StreamingQuery:
     """Continuously load authorisation files into the bronze card table.
 
-    Each micro-batch gets the batch id ``<prefix>-<epoch>`` and one clock, and is written
+    Each micro-batch gets the batch id ``<prefix>-<stream>-<epoch>`` and one clock, and is written
     as its own ``_batch_id`` partition; a replayed epoch overwrites its partition.
     """
     stream = auth_file_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
 
+    stream_id = _stream_id(checkpoint)
+
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         clock = dt.datetime.now(dt.timezone.utc)
-        stamped = stamp_lineage(bronze_auths(batch), source_system, f"{batch_prefix}-{epoch_id:08d}", clock)
+        stamped = stamp_lineage(bronze_auths(batch), source_system, f"{batch_prefix}-{stream_id}-{epoch_id:08d}", clock)
         write_partitions(stamped, target, "_batch_id")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -134,9 +142,10 @@ def start_auth_dedup(
     )
     untimed = stream.where(t.isNull()).dropDuplicates(["event_id"])
     unique = timed.unionByName(untimed)
+    stream_id = _stream_id(checkpoint)
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_partitions(batch.withColumn("_batch_id", F.lit(f"{batch_prefix}-{epoch_id:08d}")), target, "_batch_id")
+        write_partitions(batch.withColumn("_batch_id", F.lit(f"{batch_prefix}-{stream_id}-{epoch_id:08d}")), target, "_batch_id")
 
     writer = unique.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from bankflow.functions import (
@@ -97,3 +98,10 @@ def test_money_rounds_half_up_and_drops_nan(spark):
     df = _one_col(spark, [0.125, 2.5, -0.125, float("nan"), None, 250000.0], "double")
     got = [r[0] for r in df.select(money("v")).collect()]
     assert got == [Decimal("0.13"), Decimal("2.50"), Decimal("-0.13"), None, None, Decimal("250000.00")]
+
+
+def test_large_amounts_are_not_dropped(spark):
+    amounts = spark.createDataFrame([(1.5,), (float("nan"),), (float("-inf"),), (None,)], "a double")
+    assert [r.m and float(r.m) for r in amounts.select(money("a").alias("m")).collect()] == [1.5, None, None, None]
+    with pytest.raises(Exception, match="OUT_OF_RANGE|OVERFLOW|cannot be represented"):
+        spark.createDataFrame([(1e17,)], "a double").select(money("a")).collect()

@@ -56,3 +56,12 @@ def test_jsonl_keeps_explicit_nulls_and_microseconds(spark):
     write_jsonl(df, folder)
     lines = [json.loads(x) for f in glob.glob(os.path.join(folder, "part-*")) for x in open(f) if x.strip()]
     assert lines == [{"id": "1", "v": None, "t": "2026-01-02T03:04:05.000006Z", "d": "2026-01-02"}]
+
+
+def test_a_batch_without_rows_clears_its_partition(spark):
+    name = f"{unique_name('sinks')}.parts"
+    df = spark.createDataFrame([("a", "it's 1"), ("b", "2")], "v string, _batch_id string")
+    write_partitions(df.where("v = 'a'"), name, "_batch_id", value="it's 1")
+    write_partitions(df.where("v = 'b'"), name, "_batch_id", value="2")
+    write_partitions(df.limit(0), name, "_batch_id", value="it's 1")
+    assert [tuple(r) for r in spark.table(name).collect()] == [("b", "2")]
