@@ -130,10 +130,6 @@ def upsert_by_key(
     kept = current.join(df, cond, "left_anti")
     checkpoint_root(spark)
     merged = kept.select(*columns).unionByName(df.select(*columns)).checkpoint(eager=True)
-    if value is not None:
-        literal = value.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_by} = '{literal}') SELECT * FROM {{rows}}", rows=ordered.drop(partition_by))
-        return
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic")
