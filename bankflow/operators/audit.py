@@ -21,7 +21,7 @@ class AuditTrail:
         self.spark = spark
         self.table = table
         if "." in table:
-            ensure_schema(spark, table.split(".")[0])
+            ensure_schema(spark, table.rpartition(".")[0])
         if not table_exists(spark, table):
             spark.createDataFrame([], schemas.AUDIT_EVENT).write.format("parquet").saveAsTable(table)
 

@@ -49,7 +49,7 @@ def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, *, bucke
     id or cursor are not merged, and merging the same batch twice changes nothing.
     """
     if "." in table:
-        ensure_schema(spark, table.split(".")[0])
+        ensure_schema(spark, table.rpartition(".")[0])
     batch = incoming.where(F.col("transaction_id").isNotNull() & F.col("last_modified_ts").isNotNull())
     batch = batch.select(*TXN_COLUMNS).withColumn("_bucket", bucket_of("transaction_id", buckets))
     if not table_exists(spark, table):

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from bankflow.functions.columns import clean_code, money, parse_iso_timestamp, utc_date
 
-# Relative standard deviation of the distinct-count sketch: far inside a 5% error bound at
-# two standard deviations. At this precision the sketch has 2^16 registers (about 48 KB
-# per group), enough that two ids rarely share a register on small days.
-DISTINCT_RSD = 0.005
+# Binary logarithm of the distinct-count sketch's size: a standard error below 1%. Small counts are
+# kept as lists, so they are close to exact and cheap to send.
+DISTINCT_LOG_SIZE = 14
+# Where a row stands in its files, whatever way they are split into tasks.
+ROW_PLACE = ("_metadata.file_name", "_metadata.row_index")
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,7 +26,7 @@ def approx_distinct_members_daily(auths: DataFrame) -> DataFrame:
     a = a.where(F.col("auth_date").isNotNull() & F.col("member_id").isNotNull())
     return a.groupBy("auth_date").agg(
         F.count(F.lit(1)).cast("long").alias("auths"),
-        F.approx_count_distinct("member_id", DISTINCT_RSD).cast("long").alias("approx_members"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("member_id", DISTINCT_LOG_SIZE)).cast("long").alias("approx_members"),
     )
 
 
@@ -60,11 +61,12 @@ def heavy_hitter_merchants(auths: DataFrame, min_share: float = 0.01) -> DataFra
 def stratified_review_sample(txn: DataFrame, fraction: float = 0.01, seed: int = 20260101) -> DataFrame:
     """Each row taken independently with probability ``fraction`` within its type stratum.
 
-    Bernoulli sampling per row gives every stratum the same expected fraction without a
-    pass to size the strata; the same seed and input layout give the same sample.
+    A hash of the seed and the row's place in its file decides, so the same seed and files give
+    the same sample however they are read. ``txn`` must come straight from Parquet files.
     """
-    with_stratum = txn.withColumn("stratum", clean_code("transaction_type"))
-    return with_stratum.sample(withReplacement=False, fraction=fraction, seed=seed)
+    chance = F.pmod(F.xxhash64(F.lit(seed), *ROW_PLACE), F.lit(1_000_000))
+    rows = txn.select("*", clean_code("transaction_type").alias("stratum"), chance.alias("_chance"))
+    return rows.where(F.col("_chance") < int(fraction * 1_000_000)).drop("_chance")
 
 
 def top_merchants_by_spend(clearings: DataFrame, k: int = 10) -> DataFrame:

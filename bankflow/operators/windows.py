@@ -1,66 +1,74 @@
-"""Trailing time-range aggregates that stay parallel when one key is very hot.
+"""Trailing sums and counts that stay parallel when one key is very hot.
 
-A plain range window partitioned by a key sends every row of that key to one task. Here
-the time axis is also cut into buckets at least as long as the span: each row is
-processed in its own (key, bucket) partition, and rows near the end of a bucket are
-copied into the next bucket as context, so every frame still sees all rows within the
-span. Work per task is bounded by one key's rows in two buckets, not by all of its rows.
+A range window partitioned by a key sends every row of that key to one task, and looks at all
+rows of each frame. Here a row enters the key's time line at its own time and leaves at a given
+end; a running total over these points is what is active at any time. The time line is cut into
+short slices: totals of whole slices are small, so only the points of one key and slice must meet
+in a task, and the work is in proportion to the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_OWN, _CONTEXT = 0, 1
-
 
-def trailing_window(
+def active_totals(
     df: DataFrame,
     keys: list[str],
     ts: str,
-    span_us: int,
-    aggregates: Callable[[Callable[[int, bool], Window]], dict[str, Column]],
+    spans: list[tuple[Column, dict[str, Column]]],
     *,
-    bucket_us: int | None = None,
+    slice_us: int = 60_000_000,
 ) -> DataFrame:
-    """Add trailing-window aggregate columns to every row of ``df``.
+    """``df`` with sums over the rows of the same keys that are active at each row's time.
 
-    ``aggregates(frame)`` returns ``{name: expression}``; ``frame(span, include_lower)`` is
-    the window over the rows of the same keys with time in ``[t - span, t]`` (or
-    ``(t - span, t]`` when ``include_lower`` is false). Every span must be at most
-    ``span_us``, which is also the default bucket length.
+    ``spans`` lists ``(end, {name: value})``: a row's values count from its own time until
+    ``end``, in microseconds and exclusive. Values must be integers or decimals, since what
+    leaves is subtracted again. NULL values add nothing, and a sum over none is 0. NULL keys form a key of their
+    own; rows with a NULL time are left out. The sums replace columns of the same names.
     """
-    bucket_us = bucket_us or span_us
-    if bucket_us < span_us:
-        raise ValueError("bucket_us must be at least the longest span")
-    micros = F.unix_micros(F.col(ts))
-    base = df.withColumn("_t", micros).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)))
-    next_start = (F.col("_b") + 1) * F.lit(bucket_us)
-    own = F.struct(F.col("_b").alias("b"), F.lit(_OWN).alias("role"))
-    context = F.struct((F.col("_b") + 1).alias("b"), F.lit(_CONTEXT).alias("role"))
-    copies = F.when(F.col("_t") >= next_start - F.lit(span_us), F.array(own, context)).otherwise(F.array(own))
-    # One pass: each row is emitted for its own bucket, plus once more as context for the
-    # next bucket when it lies within the span of that bucket's start.
-    rows = base.withColumn("_c", F.explode(copies)).withColumn("_b", F.col("_c.b")).withColumn(
-        "_role", F.col("_c.role")
-    ).drop("_c")
-    part = Window.partitionBy(*keys, "_b").orderBy("_t")
-
-    def frame(span: int, include_lower: bool = True) -> Window:
-        if span > span_us:
-            raise ValueError("span longer than the bucketed span")
-        return part.rangeBetween(-span if include_lower else -(span - 1), 0)
+    names = [name for _, values in spans for name in values]
+    row_keys = [f"_key{i}" for i in range(len(keys))]
+    base = df.select(
+        *[F.col(k).alias(alias) for k, alias in zip(keys, row_keys)],
+        F.struct(*[c for c in df.columns if c not in names]).alias("_row"),
+        F.unix_micros(F.col(ts)).alias("_time"),
+        *[end.alias(f"_end{i}") for i, (end, _) in enumerate(spans)],
+        *[value.alias(name) for _, values in spans for name, value in values.items()],
+    )
 
-    out = rows.withColumns(aggregates(frame))
-    return out.where(F.col("_role") == _OWN).drop("_t", "_b", "_role")
+    def absent(column: str) -> Column:
+        return F.when(F.lit(False), F.col(column))
+
+    enter = F.struct("_time", "_row", *names)
+    leave = [
+        F.struct(
+            F.col(f"_end{i}").alias("_time"), absent("_row").alias("_row"),
+            *[(-F.col(name) if name in values else absent(name)).alias(name) for name in names],
+        )
+        for i, (_, values) in enumerate(spans)
+    ]
+    points = base.select(*row_keys, F.explode(F.array(enter, *leave)).alias("_point")).select(*row_keys, "_point.*")
+    points = points.withColumn("_slice", F.floor(F.col("_time") / F.lit(slice_us)))
+
+    slices = points.groupBy(*row_keys, "_slice").agg(*[F.sum(name).alias(name) for name in names])
+    before = Window.partitionBy(*row_keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = slices.select(
+        *[F.col(k).alias(f"{k}_of") for k in row_keys], F.col("_slice").alias("_slice_of"),
+        *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_before_{name}") for name in names],
+    )
+    inside = Window.partitionBy(*row_keys, "_slice").orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
+    running = points.select(*row_keys, "_slice", "_row", *[F.coalesce(F.sum(name).over(inside), F.lit(0)).alias(name) for name in names])
+    same_slice = F.col("_slice") == F.col("_slice_of")
+    for k in row_keys:
+        same_slice = same_slice & F.col(k).eqNullSafe(F.col(f"{k}_of"))
+    joined = running.where(F.col("_row").isNotNull()).join(earlier, same_slice)
+    return joined.select("_row.*", *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in names])
 
 
 def trailing_totals(
     df: DataFrame,
-    id_column: str,
     keys: list[str],
     ts: str,
     span_us: int,
@@ -69,63 +77,14 @@ def trailing_totals(
     include_lower: bool = True,
     slice_us: int = 60_000_000,
 ) -> DataFrame:
-    """Count and sums over each row's trailing span, exact and split into short time slices.
+    """``df`` with the count and sums over each row's trailing span.
 
-    For a row at time t the window is ``[t - span, t]`` (or ``(t - span, t]``), written as
-    C(t) - C(lower), where C(x) is the key's running total of rows at or before x. Each
-    C is the total of the key's earlier slices (a prefix over per-slice totals, one row per
-    key and active slice) plus a running total inside the slice. The lower bound of every
-    row is placed in its own slice as a query point, so no task ever holds more than one
-    key's rows of one slice, however many rows the key has. ``id_column`` must identify
-    rows uniquely; the result adds ``window_count`` and one column per entry of ``values``
-(replacing input columns of the same names).
+    For a row at time t the window is ``[t - span, t]``, or ``(t - span, t]`` when ``include_lower``
+    is false. Adds ``window_count`` and one column per entry of ``values``, which is NULL where the window holds
+    only NULLs.
     """
-    lower_shift = span_us + (1 if include_lower else 0)
-    names = list(values)
-    base = df.select(id_column, *keys, F.unix_micros(F.col(ts)).alias("_t"), *[values[n].alias(n) for n in names])
-    event = F.struct(F.col("_t").alias("time"), F.lit(0).alias("kind"))
-    query = F.struct((F.col("_t") - F.lit(lower_shift)).alias("time"), F.lit(1).alias("kind"))
-    points = base.withColumn("_p", F.explode(F.array(event, query))).select(
-        id_column, *keys, F.col("_p.time").alias("_time"), F.col("_p.kind").alias("_kind"),
-        *[F.when(F.col("_p.kind") == 0, F.col(n)).alias(n) for n in names],
-    ).withColumn("_s", F.floor(F.col("_time") / F.lit(slice_us)))
-    is_event = (F.col("_kind") == 0).cast("long")
-    per_slice = points.groupBy(*keys, "_s").agg(
-        F.sum(is_event).alias("_n"), *[F.sum(n).alias(f"_sum_{n}") for n in names]
-    )
-    before = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_slice.select(
-        *keys, "_s",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pn"),
-        *[F.sum(f"_sum_{n}").over(before).alias(f"_p_{n}") for n in names],
-    )
-    inside = Window.partitionBy(*keys, "_s").orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
-    running = points.select(
-        id_column, *keys, "_s", "_kind",
-        F.sum(is_event).over(inside).alias("_ln"),
-        *[F.sum(n).over(inside).alias(f"_l_{n}") for n in names],
-    )
-    cum = running.join(prefix, [*keys, "_s"]).select(
-        id_column, "_kind",
-        (F.col("_pn") + F.col("_ln")).alias("_c"),
-        *[_add_nullable(F.col(f"_p_{n}"), F.col(f"_l_{n}")).alias(f"_c_{n}") for n in names],
-    )
-    at = cum.where(F.col("_kind") == 0).drop("_kind")
-    low = cum.where(F.col("_kind") == 1).select(
-        id_column, F.col("_c").alias("_lc"), *[F.col(f"_c_{n}").alias(f"_lc_{n}") for n in names]
-    )
-    totals = at.join(low, id_column).select(
-        id_column,
-        (F.col("_c") - F.col("_lc")).alias("window_count"),
-        *[_sub_nullable(F.col(f"_c_{n}"), F.col(f"_lc_{n}")).alias(n) for n in names],
-    )
-    kept = [c for c in df.columns if c not in names and c != "window_count"]
-    return df.select(*kept).join(totals, id_column)
-
-
-def _add_nullable(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
-def _sub_nullable(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), F.lit(None)).when(b.isNull(), a).otherwise(a - b)
+    end = F.unix_micros(F.col(ts)) + F.lit(span_us + (1 if include_lower else 0))
+    present = {f"_present_{name}": value.isNotNull().cast("long") for name, value in values.items()}
+    measures = {"window_count": F.lit(1).cast("long"), **values, **present}
+    out = active_totals(df, keys, ts, [(end, measures)], slice_us=slice_us)
+    return out.withColumns({name: F.when(F.col(f"_present_{name}") > 0, F.col(name)) for name in values}).drop(*present)

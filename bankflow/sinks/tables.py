@@ -16,8 +16,9 @@ class SchemaMismatch(ValueError):
 
 
 def ensure_schema(spark: SparkSession, schema_name: str) -> None:
-    """Create the layer schema (database) if it does not exist."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}`")
+    """Create the layer schema (database) if it does not exist; a catalog may stand before its name."""
+    quoted = ".".join(f"`{part}`" for part in schema_name.split("."))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted}")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -40,14 +41,14 @@ def save_table(
     partition_by: str | list[str] | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Save ``df`` to catalog table ``schema.table`` with the given save mode.
+    """Save ``df`` to catalog table ``schema.table`` or ``catalog.schema.table`` with the given save mode.
 
     The schema is created if absent. Appending or overwriting a batch whose columns differ
     from an existing table's raises ``SchemaMismatch`` before anything is written.
     """
     spark = df.sparkSession
     if "." in name:
-        ensure_schema(spark, name.split(".")[0])
+        ensure_schema(spark, name.rpartition(".")[0])
     if table_exists(spark, name) and mode in ("append", "overwrite"):
         _check_columns(spark, df, name)
         df = df.select(*[f.name for f in spark.table(name).schema.fields])
@@ -69,7 +70,7 @@ def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str =
     """
     spark = df.sparkSession
     if "." in name:
-        ensure_schema(spark, name.split(".")[0])
+        ensure_schema(spark, name.rpartition(".")[0])
     if not table_exists(spark, name):
         spark.createDataFrame([], df.schema).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
     _check_columns(spark, df, name)
@@ -117,7 +118,7 @@ def upsert_by_key(
 
     spark = df.sparkSession
     if "." in name:
-        ensure_schema(spark, name.split(".")[0])
+        ensure_schema(spark, name.rpartition(".")[0])
     if not table_exists(spark, name):
         spark.createDataFrame([], df.schema).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
     columns = spark.table(name).columns

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bankflow.functions.columns import WHITESPACE
 from bankflow.jobs import analytics, fraud, quality
 from bankflow.operators import graph, screening, silver, sketches
-from bankflow.operators.windows import trailing_window
+from bankflow.operators.fraud import velocity_features
 from bankflow.sources.tables import read_table
 
 
@@ -108,26 +108,27 @@ def test_linked_member_groups_match_union_find(spark, tables_dir):
     assert got == want
 
 
-def test_trailing_window_with_hot_key_matches_brute_force(spark):
+def test_velocity_of_a_busy_card_matches_brute_force(spark):
+    # Made-up cards, one of them with most of the authorisations.
     rng = random.Random(7)
     base = dt.datetime(2025, 11, 1)
     rows = []
     for i in range(600):
-        key = "hot" if i % 3 else f"k{i % 7}"
-        t = base + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 5))
-        rows.append((f"e{i}", key, t, float(i)))
-    rows.append(("dup", "hot", rows[1][2], 1.0))
-    df = spark.createDataFrame(rows, "id string, k string, t timestamp, x double")
-    span = 3_600_000_000
-
-    def aggs(frame):
-        return {"n": F.count(F.lit(1)).over(frame(span, False)), "s": F.sum("x").over(frame(span, True))}
-
-    out = {r["id"]: (r["n"], r["s"]) for r in trailing_window(df, ["k"], "t", span, aggs, bucket_us=span).collect()}
-    for rid, k, t, _ in rows:
-        n = sum(1 for _, k2, t2, _ in rows if k2 == k and t - dt.timedelta(hours=1) < t2 <= t)
-        s = sum(x for _, k2, t2, x in rows if k2 == k and t - dt.timedelta(hours=1) <= t2 <= t)
-        assert out[rid] == (n, s)
+        card = "busy" if i % 3 else f"card{i % 7}"
+        merchant = None if i % 19 == 0 else f"M{rng.randrange(6)}"
+        rows.append((f"e{i}", card, merchant, float(i), base + dt.timedelta(minutes=5 * rng.randrange(0, 12 * 24 * 4))))
+    rows.append(("tie", *rows[1][1:3], 1.0, rows[1][4]))
+    rows.append(("day later", *rows[1][1:3], None, rows[1][4] + dt.timedelta(days=1)))
+    records = [(e, c, None, m, x, t.isoformat() + "Z", "US") for e, c, m, x, t in rows]
+    schema = "event_id string, card_number string, member_id string, merchant_id string, auth_amount double, auth_ts string, country_code string"
+    got = {r["event_id"]: tuple(r)[3:] for r in velocity_features(spark.createDataFrame(records, schema)).collect()}
+    assert len(got) == len(rows)
+    for event, card, _, _, t in rows:
+        want = []
+        for span in (dt.timedelta(hours=1), dt.timedelta(days=1)):
+            window = [r for r in rows if r[1] == card and t - span < r[4] <= t]
+            want += [len(window), sum(r[3] or 0 for r in window)]
+        assert got[event] == (*want, len({r[2] for r in window} - {None})), event
 
 
 def test_approx_distinct_members_within_bound(spark, tables_dir):
@@ -205,6 +206,29 @@ def test_stratified_sample_is_bounded_and_reproducible(spark, tables_dir):
     assert a.drop("stratum").exceptAll(txn).count() == 0
 
 
+def test_stratified_sample_does_not_depend_on_file_splits(spark, tables_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    samples = []
+    try:
+        for size in ("128m", "16k"):
+            spark.conf.set(key, size)
+            samples.append(sorted(map(str, analytics.stratified_review_sample_job(spark, tables_dir).collect())))
+    finally:
+        spark.conf.set(key, before)
+    assert samples[0] == samples[1]
+
+
+def test_window_of_missing_amounts_has_no_total(spark):
+    from bankflow.operators.windows import trailing_totals
+
+    base = dt.datetime(2025, 11, 1)
+    rows = [("paid", base, 5), ("missing", base + dt.timedelta(hours=3), None)]
+    df = spark.createDataFrame(rows, "id string, t timestamp, x long").withColumn("k", F.lit(None).cast("string"))
+    got = {r["id"]: (r["window_count"], r["x"]) for r in trailing_totals(df, ["k"], "t", 3_600_000_000, {"x": F.col("x")}).collect()}
+    assert got == {"paid": (1, 5), "missing": (1, None)}
+
+
 def test_profile_columns_against_python(spark, tables_dir):
     rows = {r["column_name"]: r for r in quality.profile_columns_job(spark, tables_dir).collect()}
     txn = read_table(spark, tables_dir, "txn_detail")
@@ -275,7 +299,7 @@ def test_trailing_totals_split_hot_key_exactly(spark):
     df = spark.createDataFrame(rows, "id string, k string, t timestamp, amt decimal(18,2)")
     hour = dt.timedelta(hours=1)
     for inclusive in (True, False):
-        out = trailing_totals(df, "id", ["k"], "t", 3_600_000_000, {"amt": F.col("amt")}, include_lower=inclusive,
+        out = trailing_totals(df, ["k"], "t", 3_600_000_000, {"amt": F.col("amt")}, include_lower=inclusive,
                               slice_us=60_000_000)
         got = {r["id"]: (r["window_count"], r["amt"]) for r in out.collect()}
         assert len(got) == len(rows)

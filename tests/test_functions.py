@@ -27,15 +27,16 @@ def _one_col(spark, values, type_="string"):
 
 
 def test_card_last4(spark):
-    df = _one_col(spark, ["1234567890123456", None, "", "12", "4000 0000 0235 9862", "1234"])
+    # Made-up card numbers.
+    df = _one_col(spark, ["4000000000000077", None, "", "12", "4000 0000 0235 9862", "0900"])
     got = [r[0] for r in df.select(card_last4("v")).collect()]
-    assert got == ["3456", None, None, "12", "9862", "1234"]
+    assert got == ["0077", None, None, "12", "9862", "0900"]
 
 
 def test_normalize_name_strips_unicode_space_and_uppercases(spark):
-    df = _one_col(spark, ["  john doe ", "\tJane ", "  öz  smith ", None, " \t　", "a.b,  c"])
+    df = _one_col(spark, ["acme Trading\n", "\u3000Zoé & co\u00a0", " a  b\t", None, " \t\u3000", "x.y,  Z"])
     got = [r[0] for r in df.select(normalize_name("v")).collect()]
-    assert got == ["JOHN DOE", "JANE", "ÖZ  SMITH", None, "", "A.B,  C"]
+    assert got == ["ACME TRADING", "ZOÉ & CO", "A  B", None, "", "X.Y,  Z"]
 
 
 def test_normalize_name_is_idempotent(spark):

@@ -33,18 +33,18 @@ def _row(df):
 
 
 def test_null_check(spark):
-    assert _row(null_check(_vals(spark, [1, None, 3], "int"), "v")) == (False, 1, "v: 1 null(s)")
+    assert _row(null_check(_vals(spark, [None, 40, None, None, 7], "int"), "v")) == (False, 3, "v: 3 null(s)")
     assert _row(null_check(_vals(spark, ["", "a"]), "v")) == (True, 0, "v: 0 null(s)")
 
 
 def test_uniqueness_check_counts_null_as_value(spark):
-    assert _row(uniqueness_check(_vals(spark, ["a", "b", "b"]), "v"))[:2] == (False, 1)
+    assert _row(uniqueness_check(_vals(spark, ["M7", "M9", "M7", "M8", "M9"]), "v"))[:2] == (False, 2)
     assert _row(uniqueness_check(_vals(spark, ["1", None, None]), "v")) == (False, 1, "v: 1 duplicate(s)")
     assert _row(uniqueness_check(_vals(spark, ["a", "A", "a "]), "v"))[:2] == (True, 0)
 
 
 def test_range_check_inclusive_and_skips_null_nan(spark):
-    assert _row(range_check(_vals(spark, [1.0, 5.0, 100.0], "double"), "v", 0, 10))[:2] == (False, 1)
+    assert _row(range_check(_vals(spark, [-0.01, 99.5, 250000.0, 250000.01], "double"), "v", 0, 250000))[:2] == (False, 2)
     ok = range_check(_vals(spark, [0.0, 10.0, None, float("nan")], "double"), "v", 0, 10)
     assert _row(ok) == (True, 0, "v: 0 out-of-range value(s)")
 
@@ -86,8 +86,8 @@ def test_max_cursor_compares_instants(spark):
 def test_mark_store_default_set_get_and_rewind(spark):
     store = MarkStore(spark, f"{unique_name('ops')}.marks")
     assert store.get("p") == "1970-01-01T00:00:00Z"
-    store.set("p", "2026-02-18T00:00:00Z", "b1")
-    assert store.get("p") == "2026-02-18T00:00:00Z"
+    store.set("p", "2025-12-31T23:59:59Z", "b1")
+    assert store.get("p") == "2025-12-31T23:59:59Z"
     store.set("p", "2026-01-01T05:00:00+05:00", "b2")
     assert store.get("p") == "2026-01-01T00:00:00Z"
     looked = {r["pipeline_id"]: tuple(r)[1:3] for r in lookup_marks(store.log(), ["p", "q"]).collect()}

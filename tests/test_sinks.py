@@ -65,3 +65,10 @@ def test_a_batch_without_rows_clears_its_partition(spark):
     write_partitions(df.where("v = 'b'"), name, "_batch_id", value="2")
     write_partitions(df.limit(0), name, "_batch_id", value="it's 1")
     assert [tuple(r) for r in spark.table(name).collect()] == [("b", "2")]
+
+
+def test_table_name_with_catalog(spark):
+    name = f"spark_catalog.{unique_name('layer')}.t"
+    save_table(spark.createDataFrame([(1,)], "a int"), name)
+    write_partitions(spark.createDataFrame([(1, "x")], "a int, p string"), f"{name}_parts", "p", value="x")
+    assert spark.table(name).count() == spark.table(f"{name}_parts").count() == 1
