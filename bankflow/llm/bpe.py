@@ -3,8 +3,8 @@
 A text is cut by the tokenizer's split pattern, and each piece is merged on its own: the
 adjacent pair whose joined bytes have the lowest rank is merged first, the leftmost of
 equals first. The next pair comes from a rank queue: one bucket of positions per rank, and
-over the buckets a bitmap in levels of 64 bits, in which a find-first-set per level names
-the lowest rank in use. Merging updates a linked list of positions; entries that a merge
+over the buckets a bitmap in two levels, in which a find-first-set per level names the lowest
+rank in use. Merging updates a linked list of positions; entries that a merge
 made stale are skipped when they surface. A piece of n bytes therefore takes about n log n
 steps, also where one piece is a whole document without a space.
 
@@ -16,7 +16,8 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from functools import partial
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from bankflow.llm.words import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_PIECES = 200_000
 MEMO_PIECE_CHARS = 64
+BLOCK_RANKS = 256
+SHORT_BYTES = 4096
 
 
 def read_ranks(df_or_spark, path: str) -> dict[bytes, int]:
@@ -47,71 +50,55 @@ def read_ranks(df_or_spark, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
-class RankQueue:
-    """Positions waiting under their rank; ``pop`` gives the lowest rank's smallest position."""
-
-    def __init__(self, ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
-        self.levels: list[list[int]] = []
-        while not self.levels or len(self.levels[-1]) > 1:
-            ranks = (ranks + 63) // 64
-            self.levels.append([0] * ranks)
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets[rank]
-        heappush(bucket, position)
-        if len(bucket) == 1:
-            for level in self.levels:
-                word, bit = rank >> 6, 1 << (rank & 63)
-                used = level[word]
-                level[word] = used | bit
-                if used:
-                    break
-                rank = word
-
-    def pop(self) -> tuple[int, int] | None:
-        rank = 0
-        for level in reversed(self.levels):
-            bits = level[rank]
-            if not bits:
-                return None
-            rank = rank << 6 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            at = rank
-            for level in self.levels:
-                word = at >> 6
-                level[word] &= ~(1 << (at & 63))
-                if level[word]:
-                    break
-                at = word
-        return rank, position
-
-
 class BytePairEncoder:
     """Encodes pieces and texts by one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
-        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
-        self.memo: dict[str, tuple[int, ...]] = {}
+        self.memo: dict[str, list[int]] = {}
+        size = max(ranks.values(), default=0) + 1
+        # The rank queue is empty between pieces: positions by rank, and which ranks of each block have some.
+        self.buckets: list[list[int]] = [[] for _ in range(size)]
+        self.blocks = [0] * (size // BLOCK_RANKS + 1)
+        self.bits = [1 << i for i in range(max(BLOCK_RANKS, len(self.blocks)))]
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        ranks, queue = self.ranks, self.queue
+        ranks, buckets, blocks, bits = self.ranks, self.buckets, self.blocks, self.bits
         if piece in ranks:
             return [ranks[piece]]
         n = len(piece)
-        after, before = array("q", range(1, n + 2)), array("q", range(-1, n))
-        waiting = array("q", [-1]) * (n + 1)
+        # Lists are faster, arrays smaller.
+        row = list if n < SHORT_BYTES else partial(array, "q")
+        after, before, waiting = row(range(1, n + 2)), row(range(-1, n)), row([-1]) * (n + 1)
+        used = 0
+
+        def push(rank: int, position: int) -> int:
+            """Puts a position under its rank; returns the blocks in use."""
+            bucket = buckets[rank]
+            if bucket:
+                heappush(bucket, position)
+                return used
+            bucket.append(position)
+            block = rank // BLOCK_RANKS
+            blocks[block] |= bits[rank % BLOCK_RANKS]
+            return used | bits[block]
+
         for i in range(n - 1):
             rank = ranks.get(piece[i : i + 2], -1)
             if rank >= 0:
                 waiting[i] = rank
-                queue.push(rank, i)
-        while (found := queue.pop()) is not None:
-            rank, i = found
+                used = push(rank, i)
+        while used:
+            block = (used & -used).bit_length() - 1
+            lowest = blocks[block] & -blocks[block]
+            rank = block * BLOCK_RANKS + lowest.bit_length() - 1
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
+                blocks[block] ^= lowest
+                if not blocks[block]:
+                    used ^= bits[block]
             if waiting[i] != rank:
                 continue
             gone = after[i]
@@ -127,7 +114,7 @@ class BytePairEncoder:
                     if rank != waiting[at]:
                         waiting[at] = rank
                         if rank >= 0:
-                            queue.push(rank, at)
+                            used = push(rank, at)
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i : after[i]]])
