@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from bankflow.llm.words import text_slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_PIECES = 200_000
+MEMO_PIECES = 500_000
 MEMO_PIECE_CHARS = 64
 BLOCK_RANKS = 256
 SHORT_BYTES = 4096
@@ -72,23 +72,17 @@ class BytePairEncoder:
         row = list if n < SHORT_BYTES else partial(array, "q")
         after, before, waiting = row(range(1, n + 2)), row(range(-1, n)), row([-1]) * (n + 1)
         used = 0
-
-        def push(rank: int, position: int) -> int:
-            """Puts a position under its rank; returns the blocks in use."""
-            bucket = buckets[rank]
-            if bucket:
-                heappush(bucket, position)
-                return used
-            bucket.append(position)
-            block = rank // BLOCK_RANKS
-            blocks[block] |= bits[rank % BLOCK_RANKS]
-            return used | bits[block]
-
         for i in range(n - 1):
             rank = ranks.get(piece[i : i + 2], -1)
             if rank >= 0:
                 waiting[i] = rank
-                used = push(rank, i)
+                if bucket := buckets[rank]:
+                    heappush(bucket, i)
+                else:
+                    bucket.append(i)
+                    block = rank // BLOCK_RANKS
+                    blocks[block] |= bits[rank % BLOCK_RANKS]
+                    used |= bits[block]
         while used:
             block = (used & -used).bit_length() - 1
             lowest = blocks[block] & -blocks[block]
@@ -113,8 +107,15 @@ class BytePairEncoder:
                     rank = ranks.get(piece[at : after[middle]], -1) if middle < n else -1
                     if rank != waiting[at]:
                         waiting[at] = rank
-                        if rank >= 0:
-                            used = push(rank, at)
+                        if rank < 0:
+                            continue
+                        if bucket := buckets[rank]:
+                            heappush(bucket, at)
+                        else:
+                            bucket.append(at)
+                            block = rank // BLOCK_RANKS
+                            blocks[block] |= bits[rank % BLOCK_RANKS]
+                            used |= bits[block]
         ids, i = [], 0
         while i < n:
             ids.append(ranks[piece[i : after[i]]])
