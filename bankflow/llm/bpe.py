@@ -8,7 +8,8 @@ rank in use. Merging updates a linked list of positions; entries that a merge
 made stale are skipped when they surface. A piece of n bytes therefore takes about n log n
 steps, also where one piece is a whole document without a space.
 
-Pieces repeat a lot, so each task keeps the ids of recent short pieces in a bounded memo.
+Pieces repeat a lot, so each worker process keeps the ids of recent short pieces in a bounded memo,
+also from one task to the next.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from __future__ import annotations
 import base64
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -136,6 +138,11 @@ class BytePairEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(ranks: Broadcast, pattern: str) -> BytePairEncoder:
+    return BytePairEncoder(ranks.value, pattern)
+
+
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``df`` with the token ids of each whole text in column ``ids`` (array of int), which replaces one of that name.
 
@@ -147,7 +154,7 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids
     schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(shared.value, pattern)
+        encoder = _worker_encoder(shared, pattern)
         for batch in batches:
             for part in text_slices(batch, text):
                 values, offsets = array("i"), [0]
