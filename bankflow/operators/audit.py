@@ -23,7 +23,7 @@ class AuditTrail:
         if "." in table:
             ensure_schema(spark, table.rpartition(".")[0])
         if not table_exists(spark, table):
-            spark.createDataFrame([], schemas.AUDIT_EVENT).write.format("parquet").saveAsTable(table)
+            spark.createDataFrame([], schemas.AUDIT_EVENT).write.saveAsTable(table)
 
     def events(self) -> DataFrame:
         return self.spark.table(self.table)

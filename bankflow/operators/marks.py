@@ -132,7 +132,7 @@ class MarkStore:
         if "." in table:
             ensure_schema(spark, table.rpartition(".")[0])
         if not table_exists(spark, table):
-            spark.createDataFrame([], schemas.MARK_LOG).write.format("parquet").saveAsTable(table)
+            spark.createDataFrame([], schemas.MARK_LOG).write.saveAsTable(table)
 
     def log(self) -> DataFrame:
         return self.spark.table(self.table)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankflow.functions.columns import clean_code, utc_date
@@ -130,3 +131,14 @@ def committed_rows(bronze: DataFrame, events: DataFrame, pipeline_id: str | None
     """
     committed = batch_lineage(bronze, events, pipeline_id).where(F.col("committed")).select(F.col("batch_id").alias("_batch_id"))
     return bronze.join(committed, "_batch_id", "left_semi").select(*bronze.columns)
+
+
+def stored_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Catalog, schema, name, storage format and row count of tables named ``catalog.schema.table``."""
+    found = []
+    for name in names:
+        provider = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Provider'").first()["data_type"]
+        parts = [F.lit(part).alias(f"{kind}_name") for kind, part in zip(("catalog", "schema", "table"), name.split("."))]
+        counted = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
+        found.append(counted.select(*parts, F.lit(provider.lower()).alias("table_format"), "row_count"))
+    return reduce(DataFrame.unionByName, found)

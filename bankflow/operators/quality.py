@@ -203,11 +203,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return joined.select("column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value")
 
 
-def schema_drift(spark, target: T.StructType, batch: T.StructType) -> DataFrame:
-    """Compare a batch's columns with a target's: added, missing, retyped or same.
-
-    Names compare case-insensitively. This works on schemas only and reads no data.
-    """
+def _column_changes(target: T.StructType, batch: T.StructType) -> list[tuple]:
     tgt = {f.name.lower(): f for f in target.fields}
     bat = {f.name.lower(): f for f in batch.fields}
     rows = []
@@ -217,13 +213,28 @@ def schema_drift(spark, target: T.StructType, batch: T.StructType) -> DataFrame:
         bt = b.dataType.simpleString() if b else None
         change = "added" if t is None else "missing" if b is None else "same" if tt == bt else "retyped"
         rows.append(((t or b).name, tt, bt, change))
+    return rows
+
+
+def schema_drift(spark, target: T.StructType, batch: T.StructType) -> DataFrame:
+    """Compare a batch's columns with a target's: added, missing, retyped or same.
+
+    Names compare case-insensitively. This works on schemas only and reads no data.
+    """
     return spark.createDataFrame(
-        rows, "column_name string, target_type string, batch_type string, change string"
+        _column_changes(target, batch), "column_name string, target_type string, batch_type string, change string"
     )
 
 
-def drift_blocks_load(drift: list[tuple]) -> bool:
-    return any(r[3] in ("added", "retyped") for r in drift)
+class SchemaDrift(ValueError):
+    """A batch brings columns that its target lacks or types differently."""
+
+
+def refuse_drift(target: T.StructType, batch: T.StructType) -> None:
+    """Raise ``SchemaDrift`` if the batch has an added or retyped column."""
+    drifted = [f"{name} ({change})" for name, _, _, change in _column_changes(target, batch) if change in ("added", "retyped")]
+    if drifted:
+        raise SchemaDrift(f"load refused, columns changed: {', '.join(drifted)}")
 
 
 def approx_uniqueness(df: DataFrame, table_name: str, column: str, rsd: float = 0.01) -> DataFrame:

@@ -2,9 +2,8 @@
 
 The latest version of a transaction is the greatest row under one total ordering
 (cursor, then amount, then description, then the other columns; NULL lowest, NaN
-highest). Taking a maximum is associative and idempotent, so it runs as a hash
-aggregate with a map-side partial step, and merging a new batch into the silver table is
-the same maximum over the table's affected rows plus the batch.
+highest). Taking a maximum is associative and idempotent, so it has a map-side partial step,
+and merging a new batch means appending it: the same maximum is taken on reading.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from bankflow import schemas
 from bankflow.functions.columns import WHITESPACE, card_last4, clean_code, money, parse_iso_timestamp, utc_date
 from bankflow.operators.reconcile import auths_once
-from bankflow.sinks.tables import ensure_schema, table_exists
+from bankflow.sinks.tables import write_partitions
 
 TXN_COLUMNS = schemas.TRANSACTION.fieldNames()
 _ORDER = ["last_modified_ts", "amount", "description"] + [
@@ -36,49 +35,30 @@ def latest_versions(txn: DataFrame, *, with_count: bool = True) -> DataFrame:
     return grouped.select(*cols, *(["version_count"] if with_count else []))
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, *, buckets: int = 64) -> None:
+def upsert_latest(spark: SparkSession, table: str, incoming: DataFrame, batch_id: str) -> None:
     """Merge a batch of transaction versions into silver ``table`` by transaction_id.
 
-    The table is partitioned into ``buckets`` hash buckets of the id. Only the buckets the
-    batch touches are read, merged by the latest-version rule and rewritten (dynamic
-    partition overwrite), so a small batch does not rewrite a large table. Rows with a NULL
-    id or cursor are not merged, and merging the same batch twice changes nothing.
+    The batch's latest versions are appended as partition ``batch_id``; ``read_silver`` picks each
+    id's latest over all batches. So a merge costs what the batch holds, whatever the table's
+    size, and merging a batch again replaces its own partition and changes nothing. Rows with a
+    NULL id or cursor are not merged. ``compact_silver`` keeps reads short when batches add up.
     """
-    if "." in table:
-        ensure_schema(spark, table.rpartition(".")[0])
-    batch = incoming.where(F.col("transaction_id").isNotNull() & F.col("last_modified_ts").isNotNull())
-    batch = batch.select(*TXN_COLUMNS).withColumn("_bucket", bucket_of("transaction_id", buckets))
-    if not table_exists(spark, table):
-        spark.createDataFrame([], batch.schema).write.format("parquet").partitionBy("_bucket").saveAsTable(table)
-    touched = batch.select("_bucket").distinct()
-    current = spark.table(table).join(touched, "_bucket", "left_semi")
-    # Shuffling by bucket lets the per-id maximum run inside each bucket's task, so every
-    # rewritten bucket is written as one file without a second shuffle.
-    rows = current.unionByName(batch).repartition("_bucket")
-    grouped = rows.groupBy("_bucket", "transaction_id").agg(_latest_struct())
-    merged = grouped.select(
-        "transaction_id", *[F.col(f"v.{c}").alias(c) for c in TXN_COLUMNS if c != "transaction_id"], "_bucket"
-    )
-    # The merge reads the table it rewrites; a checkpoint in the shared folder cuts that lineage.
-    from bankflow.session import checkpoint_root
-
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        merged.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    batch = latest_versions(incoming.where(F.col("last_modified_ts").isNotNull()), with_count=False)
+    write_partitions(batch.withColumn("_batch_id", F.lit(batch_id)), table, "_batch_id", value=batch_id)
 
 
 def read_silver(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table).select(*TXN_COLUMNS)
+    """The latest version of every transaction in silver ``table``."""
+    return latest_versions(spark.table(table), with_count=False)
+
+
+def compact_silver(spark: SparkSession, table: str, target: str, batch_id: str = "compacted") -> None:
+    """Write the latest versions of ``table`` as one batch of ``target``.
+
+    ``table`` stays as it is. Batches that arrive meanwhile can be merged into either table: a
+    version that both hold counts once.
+    """
+    upsert_latest(spark, target, read_silver(spark, table), batch_id)
 
 
 def clean_transactions(latest: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from bankflow.functions.columns import card_last4, normalize_name, parse_iso_tim
 from bankflow.operators.audit import FAILED, SUCCESS, AuditTrail, write_counted
 from bankflow.operators.lineage import flatten_array, stamp_lineage, union_by_name
 from bankflow.operators.marks import EPOCH_MARK, MarkStore, filter_after_mark, filter_missing_cursor
-from bankflow.operators.quality import Check, NullCheck, UniquenessCheck, run_report
+from bankflow.operators.quality import Check, NullCheck, UniquenessCheck, refuse_drift, run_report
 from bankflow.session import use_utc
 from bankflow.sinks.tables import ensure_schema, save_table, table_exists, write_partitions
 from bankflow.sources.files import read_csv_typed, read_json_documents, read_jsonl
@@ -147,6 +147,8 @@ def ingest(
             mark = ops.marks.get(spec.pipeline_id, EPOCH_MARK)
             batch = filter_after_mark(filter_missing_cursor(batch, spec.cursor), spec.cursor, mark)
         stamped = stamp_lineage(batch, spec.source_system, run.batch_id, run.clock)
+        if table_exists(spark, target):
+            refuse_drift(spark.table(target).schema, stamped.schema)
         extra = {"max_cursor": F.max(spec.cursor)} if spec.cursor else {}
         metrics = write_counted(stamped, lambda d: write_partitions(d, target, "_batch_id", value=run.batch_id), **extra)
         rows = int(metrics["rows"])
@@ -291,9 +293,15 @@ def _summary(spark: SparkSession, results: list[RunResult]) -> DataFrame:
     )
 
 
-def run_all(spark: SparkSession, root: str, schema: str, run: RunSettings = RunSettings()) -> DataFrame:
+def run_all(
+    spark: SparkSession, root: str, schema: str, run: RunSettings = RunSettings(), domain_schemas: dict[str, str] | None = None
+) -> DataFrame:
     """Load all six feeds under ``root`` into the three bronze tables of ``schema``.
 
+    ``domain_schemas`` gives loads (core_txn, cards, compliance) a schema of their own. A catalog may
+    stand before any schema name. New tables, marks and audit events included, are stored in the
+    session's default format (``spark.sql.sources.default``).
+
     One batch id and clock are shared by the three loads. Loads commit separately: if one
     fails, the earlier ones stay written and the error is raised with the pipeline named.
     """
@@ -305,7 +313,7 @@ def run_all(spark: SparkSession, root: str, schema: str, run: RunSettings = RunS
         ("cards", run_cards, root),
         ("compliance", run_compliance, root),
     ):
-        target = f"{schema}.{BRONZE_TABLES[pipeline_id]}"
+        target = f"{(domain_schemas or {}).get(pipeline_id, schema)}.{BRONZE_TABLES[pipeline_id]}"
         try:
             results.append(runner(spark, path, target, ops, RunSettings(run.batch_id, run.clock, str(uuid.uuid4()))))
         except Exception as exc:

@@ -1,6 +1,6 @@
 """Table and folder writers.
 
-Tables are Parquet by default (the format is a parameter), live in a layer schema that is
+New tables take the session's default format (``spark.sql.sources.default``) unless one is given, live in a layer schema that is
 created on demand, and refuse batches whose columns do not match them.
 """
 
@@ -25,6 +25,10 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def _default_format(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.sources.default", "parquet")
+
+
 def _check_columns(spark: SparkSession, df: DataFrame, name: str) -> None:
     target = spark.table(name).schema
     have = [(f.name.lower(), f.dataType.simpleString()) for f in df.schema.fields]
@@ -39,7 +43,7 @@ def save_table(
     *,
     mode: str = "append",
     partition_by: str | list[str] | None = None,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> None:
     """Save ``df`` to catalog table ``schema.table`` or ``catalog.schema.table`` with the given save mode.
 
@@ -52,13 +56,13 @@ def save_table(
     if table_exists(spark, name) and mode in ("append", "overwrite"):
         _check_columns(spark, df, name)
         df = df.select(*[f.name for f in spark.table(name).schema.fields])
-    writer = df.write.format(fmt).mode(mode)
+    writer = df.write.format(fmt or _default_format(spark)).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.saveAsTable(name)
 
 
-def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str = "parquet", value: str | None = None) -> None:
+def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str | None = None, value: str | None = None) -> None:
     """Write ``df`` into ``name``, replacing only the partitions that ``df`` holds.
 
     With ``value``, all rows belong to that partition and exactly it is replaced, so a batch
@@ -72,7 +76,7 @@ def write_partitions(df: DataFrame, name: str, partition_by: str, *, fmt: str =
     if "." in name:
         ensure_schema(spark, name.rpartition(".")[0])
     if not table_exists(spark, name):
-        spark.createDataFrame([], df.schema).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
+        spark.createDataFrame([], df.schema).write.format(fmt or _default_format(spark)).partitionBy(partition_by).saveAsTable(name)
     _check_columns(spark, df, name)
     ordered = df.select(*[f.name for f in spark.table(name).schema.fields])
     if value is not None:
@@ -102,39 +106,3 @@ def write_jsonl(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
         .option("dateFormat", DATE_FORMAT)
         .json(path)
     )
-
-
-def upsert_by_key(
-    df: DataFrame, name: str, keys: list[str], partition_by: str, *, fmt: str = "parquet"
-) -> None:
-    """Replace rows of ``name`` that share ``keys`` with the rows of ``df``; insert the rest.
-
-    Keys compare NULL-safely. Only the partitions ``df`` touches are read and rewritten
-    (dynamic partition overwrite), so the cost follows the batch, not the table. The
-    merged rows are checkpointed in the shared checkpoint folder before the overwrite,
-    because the merge reads the partitions it replaces.
-    """
-    from bankflow.session import checkpoint_root
-
-    spark = df.sparkSession
-    if "." in name:
-        ensure_schema(spark, name.rpartition(".")[0])
-    if not table_exists(spark, name):
-        spark.createDataFrame([], df.schema).write.format(fmt).partitionBy(partition_by).saveAsTable(name)
-    columns = spark.table(name).columns
-    touched = df.select(partition_by).distinct()
-    current = spark.table(name).join(touched, partition_by, "left_semi")
-    cond = None
-    for k in keys:
-        c = current[k].eqNullSafe(df[k])
-        cond = c if cond is None else cond & c
-    kept = current.join(df, cond, "left_anti")
-    checkpoint_root(spark)
-    merged = kept.select(*columns).unionByName(df.select(*columns)).checkpoint(eager=True)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, "static")
-    spark.conf.set(key, "dynamic")
-    try:
-        merged.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)

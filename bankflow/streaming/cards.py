@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bankflow import schemas
 from bankflow.functions.columns import money, parse_iso_timestamp
-from bankflow.operators.lineage import stamp_lineage
+from bankflow.operators.lineage import pad_typed_null, stamp_lineage
 from bankflow.plans.ingest import bronze_auths
 from bankflow.session import use_utc
-from bankflow.sinks.tables import upsert_by_key, write_partitions
+from bankflow.sinks.tables import write_partitions
 
 
 def auth_file_stream(spark: SparkSession, folder: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,9 +31,9 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _stream_id(checkpoint: str) -> str:
-    """Names a stream by its checkpoint folder, since every stream counts its epochs from zero."""
-    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+def epoch_batch_id(checkpoint: str, epoch_id: int, prefix: str = "stream") -> str:
+    """A micro-batch's id. It names the stream by its checkpoint folder, since every stream counts its epochs from zero."""
+    return f"{prefix}-{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{epoch_id:08d}"
 
 
 def start_card_ingest(
@@ -47,19 +47,17 @@ def start_card_ingest(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Continuously load authorisation files into the bronze card table.
+    """Continuously load authorisation files into the bronze card table, which batch loads write too.
 
     Each micro-batch gets the batch id ``<prefix>-<stream>-<epoch>`` and one clock, and is written
     as its own ``_batch_id`` partition; a replayed epoch overwrites its partition.
     """
     stream = auth_file_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
 
-    stream_id = _stream_id(checkpoint)
-
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        clock = dt.datetime.now(dt.timezone.utc)
-        stamped = stamp_lineage(bronze_auths(batch), source_system, f"{batch_prefix}-{stream_id}-{epoch_id:08d}", clock)
-        write_partitions(stamped, target, "_batch_id")
+        clock, batch_id = dt.datetime.now(dt.timezone.utc), epoch_batch_id(checkpoint, epoch_id, batch_prefix)
+        stamped = stamp_lineage(pad_typed_null(bronze_auths(batch), schemas.CARD_BRONZE), source_system, batch_id, clock)
+        write_partitions(stamped, target, "_batch_id", value=batch_id)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
@@ -80,9 +78,9 @@ def start_windowed_counts(
 
     Event time is ``auth_ts`` read as ISO-8601; records without a parseable time are
     dropped. The watermark (``allowance`` behind the latest event time) bounds the state.
-    Each micro-batch's changed windows replace their earlier rows in ``target`` (keyed by
-    merchant and window start, partitioned by window day), so the table always holds every
-    window's current totals and windows older than the allowance are final.
+    A window is written once, when the watermark has passed its end, in the partition of
+    ``target`` that its micro-batch owns. The last windows stay open until later records arrive;
+    a feed that ends can close them with one record dated later than the allowance.
     """
     events = auth_file_stream(spark, folder, max_files_per_trigger=max_files_per_trigger).select(
         "merchant_id", parse_iso_timestamp("auth_ts").alias("event_time"), money("auth_amount").alias("amt")
@@ -102,14 +100,10 @@ def start_windowed_counts(
     )
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        upsert_by_key(
-            batch.withColumn("window_day", F.to_date("window_start")),
-            target,
-            ["merchant_id", "window_start"],
-            "window_day",
-        )
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        batch_id = epoch_batch_id(checkpoint, epoch_id)
+        write_partitions(batch.withColumn("_batch_id", F.lit(batch_id)), target, "_batch_id", value=batch_id)
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)
 
 
@@ -126,26 +120,17 @@ def start_auth_dedup(
 ) -> StreamingQuery:
     """Drop redelivered authorisations, keeping the first copy of each event_id.
 
-    Records with an event time are de-duplicated within the watermark ``allowance``, so
-    their state expires. Records with no parseable time cannot be placed in event time;
-    they are de-duplicated on event_id alone, with state kept for as long as the stream
-    runs (they are a small share of the feed).
+    A copy is recognised if it arrives within ``allowance`` of the first one. Arrival is when the
+    stream reads a record, so records without a parseable time are treated like the others, none is
+    ever too late, and an event id leaves the state after the allowance.
     """
     stream = auth_file_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    t = parse_iso_timestamp("auth_ts")
-    timed = (
-        stream.where(t.isNotNull())
-        .withColumn("_event_time", t)
-        .withWatermark("_event_time", allowance)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_event_time")
-    )
-    untimed = stream.where(t.isNull()).dropDuplicates(["event_id"])
-    unique = timed.unionByName(untimed)
-    stream_id = _stream_id(checkpoint)
+    arrived = stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", allowance)
+    unique = arrived.dropDuplicatesWithinWatermark(["event_id"]).drop("_arrived")
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_partitions(batch.withColumn("_batch_id", F.lit(f"{batch_prefix}-{stream_id}-{epoch_id:08d}")), target, "_batch_id")
+        batch_id = epoch_batch_id(checkpoint, epoch_id, batch_prefix)
+        write_partitions(batch.withColumn("_batch_id", F.lit(batch_id)), target, "_batch_id", value=batch_id)
 
     writer = unique.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _start(writer, available_now)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bankflow import schemas
 from bankflow.operators.silver import upsert_latest
 from bankflow.session import use_utc
+from bankflow.streaming.cards import epoch_batch_id
 
 
 def start_txn_silver_stream(
@@ -18,7 +19,6 @@ def start_txn_silver_stream(
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
 ) -> StreamingQuery:
     """Merge each micro-batch of headed transaction CSV files into ``silver_table``.
 
@@ -34,7 +34,7 @@ def start_txn_silver_stream(
     stream = reader.csv(folder)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(spark, silver_table, batch, buckets=buckets)
+        upsert_latest(spark, silver_table, batch, epoch_batch_id(checkpoint, epoch_id))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

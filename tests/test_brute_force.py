@@ -69,16 +69,15 @@ def test_fuzzy_screening_matches_all_pairs(spark, tables_dir):
     assert got == want
 
 
-def test_deletion_variants_cover_edit_neighbours(spark):
-    # Made-up names around one list entry: substitutions, insertions, deletions, transposition.
+def test_fuzzy_screening_finds_every_edit_neighbour(spark):
+    # Made-up names around one list entry: substitutions, insertions, deletions, transposition, edits at both ends.
     base = "ÖSTER TRADING"
-    names = [base, "ÖSTER TRADINGS", "OSTER TRADING", "ÖSTR TRADNG", "ÖSTER TRDAING", "ÖSTER  TRADE", "XXXXXXXXXXXXX"]
-    df = spark.createDataFrame([(n,) for n in names], "n string")
-    lv = spark.createDataFrame([(base,)], "l string").select(
-        "l", F.explode(screening.deletion_variants(F.col("l"))).alias("v"))
-    mv = df.select("n", F.explode(screening.deletion_variants(F.col("n"))).alias("v"))
-    found = {r[0] for r in mv.join(lv, "v").select("n").distinct().collect()}
-    assert found == {n for n in names if levenshtein(n, base) <= 2}
+    names = [base, "ÖSTER TRADINGS", "OSTER TRADING", "ÖSTR TRADNG", "ÖSTER TRDAING", "ÖSTER  TRADE", "XXXXXXXXXXXXX", "TER TRADING", "XXÖSTER TRADING", "ÖSTER TRADI", "STER TRADINGX"]
+    auths = spark.createDataFrame([(str(i), "m", n, 1.0) for i, n in enumerate(names)], "event_id string, merchant_id string, merchant_name string, auth_amount double")
+    watchlist = spark.createDataFrame([(base,)], "name string")
+    found = screening.fuzzy_name_screening(auths, watchlist, spark.createDataFrame([], "entity_name string"))
+    want = {(n, levenshtein(n, base)) for n in (" ".join(n.split()) for n in names) if levenshtein(n, base) <= 2}
+    assert sorted((r["merchant_name"], r["distance"]) for r in found.collect()) == sorted(want)
 
 
 def test_linked_member_groups_match_union_find(spark, tables_dir):

@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bankflow.operators.marks import MarkStore, filter_after_mark, filter_missing_cursor, lookup_marks, max_cursor
 from bankflow.operators.quality import (
@@ -148,3 +149,13 @@ def test_committed_rows_keep_only_matching_success_batches(spark):
     report = {r["batch_id"]: (r["row_count"], r["audited_rows"], r["committed"]) for r in batch_lineage(bronze, events).collect()}
     assert report == {"B1": (2, 2, True), "B2": (1, 5, False), "B3": (1, None, False)}
     assert sorted(r["v"] for r in committed_rows(bronze, events).collect()) == ["a", "b"]
+
+
+def test_drifted_batches_are_refused():
+    from bankflow.operators.quality import SchemaDrift, refuse_drift
+
+    target = T.StructType().add("id", "string").add("amount", "double")
+    refuse_drift(target, T.StructType().add("ID", "string"))
+    for batch in (T.StructType().add("extra", "string"), T.StructType().add("id", "long")):
+        with pytest.raises(SchemaDrift):
+            refuse_drift(target, batch)
