@@ -11,7 +11,7 @@ from bankflow.jobs._common import RUN_CLOCK, RUN_ID, table
 from bankflow.jobs.feed_functions import iso_instant_sql
 from bankflow.operators.audit import SUCCESS, AuditTrail, write_counted
 from bankflow.operators.marks import MarkStore, lookup_marks, mark_rewinds
-from bankflow.operators.ops_reports import late_arrival_report, run_outcomes_daily, run_volume_change
+from bankflow.operators.ops_reports import late_arrival_report, load_health, run_outcomes_daily, run_volume_change
 from bankflow.session import unique_name
 from bankflow.sinks.tables import save_table
 
@@ -211,3 +211,24 @@ def sink_jsonl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SINK_JSONL_SQL = "SELECT * FROM card_clearings"
+
+
+def load_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's mark, last success, failures since then and failing checks."""
+    return load_health(*[table(spark, tables_dir, name) for name in ("mark_log", "audit_events", "check_results")])
+
+
+LOAD_HEALTH_SQL = f"""
+WITH feeds AS (SELECT pipeline_id FROM mark_log UNION SELECT pipeline_id FROM audit_events),
+named AS (SELECT pipeline_id, CASE WHEN pipeline_id IN ('card_auth', 'card_clearing') THEN 'cards'
+                                   WHEN pipeline_id = 'compliance_lists' THEN 'compliance' ELSE pipeline_id END AS load_name FROM feeds),
+marks AS (SELECT pipeline_id, arg_max(watermark_value, seq) AS mark FROM mark_log GROUP BY 1),
+ok AS (SELECT pipeline_id, max(ts) AS last_success FROM audit_events WHERE upper(trim(status)) = 'SUCCESS' GROUP BY 1),
+latest AS (SELECT pipeline_id, arg_max(violations, seq) AS violations FROM check_results WHERE violations IS NOT NULL
+           GROUP BY pipeline_id, check_name, field_name)
+SELECT n.pipeline_id, n.load_name, {iso_instant_sql('m.mark')} AS mark_instant, o.last_success,
+       (SELECT count(DISTINCT e.run_id) FROM audit_events e WHERE e.pipeline_id = n.pipeline_id AND upper(trim(e.status)) = 'FAILED'
+          AND (o.last_success IS NULL OR e.ts > o.last_success)) AS failed_runs,
+       (SELECT count(*) FROM latest l WHERE l.pipeline_id = n.load_name AND l.violations > 0) AS failing_checks
+FROM named n LEFT JOIN marks m USING (pipeline_id) LEFT JOIN ok o USING (pipeline_id)
+"""

@@ -14,6 +14,7 @@ from bankflow.operators.quality import (
     Rule,
     UniquenessCheck,
     approx_uniqueness,
+    check_trend,
     null_check,
     profile_columns,
     range_check,
@@ -203,3 +204,23 @@ SELECT * FROM (VALUES
   ('posted_amount', NULL, 'double', 'added'), ('posting_date', NULL, 'date', 'added'))
   AS t(column_name, target_type, batch_type, change)
 """
+
+
+def check_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of every check from run to run, and where it starts to fail."""
+    return check_trend(table(spark, tables_dir, "check_results"))
+
+
+CHECK_TREND_SQL = """
+WITH runs AS (
+  SELECT * FROM check_results
+  QUALIFY row_number() OVER (PARTITION BY pipeline_id, check_name, field_name, run_id ORDER BY seq DESC) = 1),
+seen AS (
+  SELECT *, last_value(violations IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_violations,
+         count(*) FILTER (violations = 0) OVER w AS passes
+  FROM runs WINDOW w AS (PARTITION BY pipeline_id, check_name, field_name ORDER BY seq))
+SELECT pipeline_id, check_name, field_name, run_id, batch_id, checked_at, violations, previous_violations,
+       coalesce(violations > 0, false) AND coalesce(previous_violations, 0) = 0 AS started_failing,
+       count(*) FILTER (violations > 0) OVER (PARTITION BY pipeline_id, check_name, field_name, passes ORDER BY seq) AS failing_runs
+FROM seen
+"""

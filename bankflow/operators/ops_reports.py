@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankflow.functions.columns import clean_code, utc_date
+from bankflow.functions.columns import clean_code, parse_iso_timestamp, utc_date
+from bankflow.operators.marks import current_marks
 
 
 def _distinct_events(events: DataFrame) -> DataFrame:
@@ -142,3 +143,25 @@ def stored_tables(spark: SparkSession, names: list[str]) -> DataFrame:
         counted = spark.table(name).agg(F.count(F.lit(1)).alias("row_count"))
         found.append(counted.select(*parts, F.lit(provider.lower()).alias("table_format"), "row_count"))
     return reduce(DataFrame.unionByName, found)
+
+
+# The load that each feed belongs to; any other feed is a load of its own.
+LOAD_OF_FEED = {"card_auth": "cards", "card_clearing": "cards", "compliance_lists": "compliance"}
+
+
+def load_health(marks: DataFrame, events: DataFrame, results: DataFrame) -> DataFrame:
+    """Each feed's current mark, last success, failed runs since then, and its load's checks that now fail."""
+    feeds = marks.select("pipeline_id").unionByName(events.select("pipeline_id")).distinct()
+    names = F.create_map(*[F.lit(x) for pair in LOAD_OF_FEED.items() for x in pair])
+    named = feeds.withColumn("load_name", F.coalesce(names[F.col("pipeline_id")], "pipeline_id"))
+    current = current_marks(marks).select("pipeline_id", parse_iso_timestamp("watermark_value").alias("mark_instant"))
+    status = clean_code("status")
+    successes = events.where(status == "SUCCESS").groupBy("pipeline_id").agg(F.max("ts").alias("last_success"))
+    since = events.where(status == "FAILED").join(successes, "pipeline_id", "left").where("last_success IS NULL OR ts > last_success")
+    failures = since.groupBy("pipeline_id").agg(F.count_distinct("run_id").alias("failed_runs"))
+    finished = results.where("violations IS NOT NULL").groupBy(F.col("pipeline_id").alias("load_name"), "check_name", "field_name")
+    latest = finished.agg(F.max_by("violations", "seq").alias("violations"))
+    checks = latest.groupBy("load_name").agg(F.count_if(F.col("violations") > 0).alias("failing_checks"))
+    joined = named.join(current, "pipeline_id", "left").join(successes, "pipeline_id", "left").join(failures, "pipeline_id", "left").join(checks, "load_name", "left")
+    columns = ["pipeline_id", "load_name", "mark_instant", "last_success", "failed_runs", "failing_checks"]
+    return joined.fillna(0, ["failed_runs", "failing_checks"]).select(*columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -257,3 +257,28 @@ def approx_uniqueness(df: DataFrame, table_name: str, column: str, rsd: float =
         F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("long").alias("approx_distinct"),
         (F.col("row_count") - F.coalesce(F.col("approx_distinct"), F.lit(0))).cast("long").alias("approx_duplicates"),
     ).withColumn("passed", F.col("approx_duplicates") == 0)
+
+
+def check_trend(results: DataFrame) -> DataFrame:
+    """Each check's violations from run to run, and where it starts to fail.
+
+    A run counts once per check, by its last result. NULL violations (a check that did not finish)
+    are neither a pass nor a failure. ``failing_runs`` counts the failures since the last pass.
+    """
+    check = ["pipeline_id", "check_name", "field_name"]
+    last = results.groupBy(*check, "run_id").agg(F.max_by(F.struct("batch_id", "checked_at", "violations", "seq"), "seq").alias("r"))
+    runs = last.select(*check, "run_id", "r.*")
+    in_order = Window.partitionBy(*check).orderBy("seq")
+    before = F.last("violations", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    seen = runs.withColumn("previous_violations", before).withColumn("_passes", F.count_if(F.col("violations") == 0).over(in_order))
+    fails = F.coalesce(F.col("violations") > 0, F.lit(False))
+    return seen.select(
+        *check,
+        "run_id",
+        "batch_id",
+        "checked_at",
+        "violations",
+        "previous_violations",
+        (fails & (F.coalesce("previous_violations", F.lit(0)) == 0)).alias("started_failing"),
+        F.count_if(fails).over(Window.partitionBy(*check, "_passes").orderBy("seq")).alias("failing_runs"),
+    )

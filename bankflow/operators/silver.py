@@ -8,7 +8,7 @@ and merging a new batch means appending it: the same maximum is taken on reading
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankflow import schemas
@@ -109,3 +109,15 @@ def silver_card_events(auths: DataFrame, clearings: DataFrame) -> DataFrame:
     )
     joined = a.join(summary, "event_id", "left")
     return joined.withColumn("clearing_count", F.coalesce("clearing_count", F.lit(0)).cast("long"))
+
+
+def versions_known_by(txn: DataFrame, days: int) -> DataFrame:
+    """Of every transaction, the version that was the latest ``days`` days after the start of the UTC day it is dated.
+
+    A transaction whose date was corrected can count on both days, each by what was known then.
+    """
+    known = txn.where(F.col("transaction_id").isNotNull() & F.col("last_modified_ts").isNotNull())
+    following = F.lead("last_modified_ts").over(Window.partitionBy("transaction_id").orderBy(*_ORDER))
+    deadline = F.date_add(utc_date("transaction_timestamp"), days).cast("timestamp")
+    dated = known.withColumn("_next", following).withColumn("_deadline", deadline)
+    return dated.where("last_modified_ts < _deadline AND (_next IS NULL OR _next >= _deadline)").drop("_next", "_deadline")

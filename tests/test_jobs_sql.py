@@ -6,6 +6,7 @@ import pytest
 
 from bankflow.jobs import feed_functions as ff
 from bankflow.jobs import quality as q
+from bankflow.jobs.operations import LOAD_HEALTH_SQL, load_health_job
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -27,6 +28,8 @@ CASES = [
     (q.dq_rules_quarantine_job, q.DQ_RULES_QUARANTINE_SQL),
     (q.quarantine_malformed_auths_job, q.QUARANTINE_MALFORMED_AUTHS_SQL),
     (q.schema_drift_check_job, q.SCHEMA_DRIFT_CHECK_SQL),
+    (q.check_trend_job, q.CHECK_TREND_SQL),
+    (load_health_job, LOAD_HEALTH_SQL),
 ]
 
 

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from bankflow import schemas
-from bankflow.operators.silver import compact_silver, read_silver, upsert_latest
+from bankflow.functions.columns import utc_date
+from bankflow.jobs.silver_gold import cash_report_changes_job
+from bankflow.operators.fraud import ctr_daily_cash
+from bankflow.operators.silver import compact_silver, read_silver, silver_transactions, upsert_latest
 from bankflow.session import unique_name
+from bankflow.sources.tables import read_table
 
 
 def versions(spark, *rows):
@@ -30,3 +36,20 @@ def test_a_merge_writes_only_its_batch_and_repeats_change_nothing(spark):
     compact_silver(spark, table, f"{schema}.compact")
     assert spark.table(f"{schema}.compact").count() == 51
     assert {r["transaction_id"]: r["amount"] for r in read_silver(spark, f"{schema}.compact").collect()} == merged
+
+
+def test_cash_reports_change_with_what_arrives_after_filing(spark, tables_dir):
+    txn = read_table(spark, tables_dir, "txn_detail")
+    current = ctr_daily_cash(silver_transactions(txn))
+    state = lambda df: {(r["member_id"], r["transaction_date"]): (r["cash_total"], r["deposits"], tuple(r["accounts"])) for r in df.collect()}
+    now, days = state(current), [r[0] for r in txn.select(utc_date("transaction_timestamp")).distinct().collect() if r[0]]
+    filed = {}
+    for day in sorted(days)[-12:]:
+        known = txn.where(F.col("last_modified_ts") < F.lit(day + dt.timedelta(days=2)).cast("timestamp"))
+        filed |= state(ctr_daily_cash(silver_transactions(known)).where(F.col("transaction_date") == F.lit(day)))
+    want = {}
+    for key in {k for k in now if k[1] in sorted(days)[-12:]} | set(filed):
+        if now.get(key) != filed.get(key):
+            want[key] = "file" if key not in filed else "withdraw" if key not in now else "amend"
+    got = cash_report_changes_job(spark, tables_dir).where(F.col("transaction_date") >= F.lit(sorted(days)[-12:][0]))
+    assert {(r["member_id"], r["transaction_date"]): r["action"] for r in got.collect()} == want
