@@ -1,6 +1,8 @@
 """Removing lines that repeat across documents, also with up to two edits, by a segment-partition join.
 
-A line is split into one segment more than edits are allowed, so a line within the limit
+Equal lines of any length are found by key; those of ``MIN_CHARS`` characters or more are also compared by edits.
+
+For that, a line is split into one segment more than edits are allowed, so a line within the limit
 keeps a segment whole. Every distinct line lists its segments under its length, and
 probes those lists with the substrings that could match: for each length in reach, only the
 few positions that as many edits can shift a segment to. Lines that meet under a key are compared by how
@@ -28,6 +30,7 @@ MAX_EDITS = 2
 MIN_CHARS = 20
 SLICE_BYTES = 1 << 20
 PAIRS_AT_ONCE = 4_000_000
+BLANKS = " \t\v\f\r"
 _STEP = 0x9E3779B97F4A7C15
 
 
@@ -178,12 +181,15 @@ def candidate_pairs(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame, with_text: bool) -> DataFrame:
-    """``key, doc_id, at`` and, if asked for, ``line``, for every line long enough to count."""
+    """``key, doc_id, at`` of every line that has a word or ``MIN_CHARS`` characters; with ``line``, only of those long enough for edits."""
+
+    def counts(line: str) -> bool:
+        return len(line) >= MIN_CHARS or (not with_text and bool(line.strip(BLANKS)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                found = [(line_key(line), doc, at, line) for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()) for at, line in enumerate((text or "").split("\n")) if len(line) >= MIN_CHARS]
+                found = [(line_key(line), doc, at, line) for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()) for at, line in enumerate((text or "").split("\n")) if counts(line)]
                 if found:
                     keys, ids, places, lines = zip(*found)
                     columns = [pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(places, pa.int32())] + ([pa.array(lines)] if with_text else [])
@@ -220,7 +226,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_dropped``, which replace columns of those names.
 
-    Lines under ``MIN_CHARS`` characters always stay. NULL texts stay NULL and have no lines. Rows that
+    Lines under ``MIN_CHARS`` characters go only if they repeat exactly, and stay if they are blank. NULL texts stay NULL and have no lines. Rows that
     repeat id and text count as one document, so their lines don't repeat each other.
     """
     gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("at", "key")).alias("_gone"))

@@ -55,8 +55,8 @@ def test_first_line_stays(docs_of):
     line = "This line stands in many documents."
     docs = docs_of([f"{line}\nfirst\n", f"second\n{line}", f"{line}\n{line[:-1]}!\nshort\nshort", *ODD_TEXTS]).selectExpr("*", "'x' as key", "3 as n_lines")
     rows = {r.doc_id: r for r in ld.drop_repeated_lines(docs).collect()}
-    assert [rows[i].text for i in range(3)] == [f"{line}\nfirst\n", "second", "short\nshort"]
-    assert [(rows[i].n_lines, rows[i].n_dropped) for i in range(4)] == [(3, 0), (2, 1), (4, 2), (0, 0)]
+    assert [rows[i].text for i in range(3)] == [f"{line}\nfirst\n", "second", "short"]
+    assert [(rows[i].n_lines, rows[i].n_dropped) for i in range(4)] == [(3, 0), (2, 1), (4, 3), (0, 0)]
     assert [rows[i + 3].text for i in range(len(ODD_TEXTS))] == ODD_TEXTS
     assert ld.drop_repeated_lines(docs.limit(0)).count() == 0
 
@@ -64,3 +64,9 @@ def test_first_line_stays(docs_of):
 def test_repeated_rows_keep_their_lines(docs_of):
     line = "One line that is long enough to count."
     assert [r.text for r in ld.drop_repeated_lines(docs_of([(1, line), (1, line)])).collect()] == [line, line]
+
+
+def test_short_lines_go_if_they_repeat_exactly(docs_of):
+    docs = docs_of(["Les.\n\nfirst", "second\n \n\nLes.", "Let.\n \n\nles.\nLes."])
+    rows = sorted(ld.drop_repeated_lines(docs).collect())
+    assert [(r.text, r.n_dropped) for r in rows] == [("Les.\n\nfirst", 0), ("second\n \n", 1), ("Let.\n \n\nles.", 1)]
