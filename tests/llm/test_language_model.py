@@ -36,11 +36,26 @@ def test_filter_gives_counts_within_a_level(spark):
     rng = np.random.default_rng(3)
     ngrams = rng.integers(-(2**63), 2**63, 5000, dtype=np.int64)
     counts = np.exp(rng.uniform(0, 12, 5000)).astype(int) + 3
-    held = lm.build_filter(spark.createDataFrame(list(zip(ngrams.tolist(), counts.tolist())), "ngram long, n long"), 3)
-    ratio = counts / held.counts(ngrams.view(np.uint64))
+    bits = lm.part_bits(5000, 1)
+    parts = {r.part: np.frombuffer(r.filter, np.uint8) for r in lm.build_filter(spark.createDataFrame(list(zip(ngrams.tolist(), counts.tolist())), "ngram long, n long"), bits).collect()}
+
+    def counted(asked):
+        names = lm.short_names(asked, bits)
+        levels = np.array([lm.levels_in(parts[int(x) >> 32], np.array([x]))[0] for x in names], float)
+        return np.where(levels > 0, lm.LEAST_COUNT * lm.LEVEL_FACTOR ** (levels - 1), 0)
+
+    ratio = counts / counted(ngrams.view(np.uint64))
     assert ratio.max() <= lm.LEVEL_FACTOR + 1e-6 and np.mean(ratio >= 1 - 1e-6) > 0.98
     absent = rng.integers(0, 2**63, 20000, dtype=np.int64).view(np.uint64)
-    assert np.mean(held.counts(absent) > 0) < 0.02
+    assert np.mean(counted(absent) > 0) < 0.02
+
+
+def test_rare_ngrams_count_in_a_large_corpus(spark, docs_of):
+    filler = spark.range(100, 440).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 100_000).alias("text"))
+    few = docs_of(["zebra quagga", "zebra quagga", "quagga zebra", "okapi tapir"]).select("doc_id", "text")
+    rows = {r.doc_id: r for r in lm.score_texts(few.unionByName(filler), ~F.col("doc_id").isin(2, 3)).where("doc_id < 100").collect()}
+    assert rows[0].train_tokens > 1 << 25
+    assert rows[0].score > rows[2].score + 0.1 > rows[3].score + 0.2
 
 
 def test_no_training_rows_and_empty_tables(docs_of):
