@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankflow.llm import bpe, exact_dedup, jaccard_join, language_model, line_dedup, personal_data, quality_classifier, quality_rules, source_mixing, url_filter
+from bankflow.llm import bpe, exact_dedup, jaccard_join, language_model, line_dedup, personal_data, piece_bpe, quality_classifier, quality_rules, source_mixing, url_filter, vector_codes
 from bankflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +69,14 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix of all sources by target weight takes from every document."""
     return source_mixing.words_taken(_documents(spark, tables_dir))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short code of every embedding, with the error of the code and of all with the same label."""
+    return vector_codes.code_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def piece_ids_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of SentencePiece ids and digests of the ids, and of the text decoded from them, per document."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return piece_bpe.piece_digests(_documents(spark, tables_dir), piece_bpe.read_model(spark, path))
