@@ -7,8 +7,7 @@ pair tells which one it is, and the ids are read off backwards. Two tokens can f
 if merging their joined characters, best score first, gives just these two. Verdicts on pairs are kept,
 so a text takes time in proportion to its length, also where it has no space.
 
-Texts are cut where no merge reaches across: around ASCII characters that no longer piece holds, and in front of
-spaces unless some piece has one behind another character. Each worker process keeps the ids of recent short words in a bounded memo.
+Texts are cut where no merge reaches across: in front of spaces and between letters and symbols that no piece joins, for example. Each worker process keeps the ids of recent short words in a bounded memo.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -52,6 +52,33 @@ def _one_mark_per_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("one_mark_per_byte", _one_mark_per_byte)
 
 
+class Verdicts(dict):
+    """For one token, whether it can follow another; worked out when first asked for."""
+
+    def __init__(self, coder: PieceCoder, token: int):
+        self.coder, self.token = coder, token
+
+    def __missing__(self, before: int) -> bool:
+        self.coder.make_room_for_pair()
+        self[before] = fits = self.coder.follows(before, self.token)
+        return fits
+
+
+class Words(dict):
+    """The ids of words. Short ones are kept, ``MEMO_WORDS`` at most."""
+
+    def __init__(self, coder: PieceCoder):
+        self.coder = coder
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.coder.encode_word(word)
+        if len(word) <= MEMO_WORD_CHARS:
+            if len(self) >= MEMO_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceCoder:
     """Encodes and decodes texts by one model."""
 
@@ -76,17 +103,28 @@ class PieceCoder:
                 surface = " ⁇ ".encode()
             else:
                 self.scores[piece] = self.model.get_score(token)
-                self.pieces.add_word(piece, (len(piece), token, {}))
+                self.pieces.add_word(piece, (len(piece), token, Verdicts(self, token)))
             self.surfaces.append(surface)
         self.pieces.make_automaton()
-        joined = {char for piece in self.scores if len(piece) > 1 for char in piece} | {SPACE}
-        alone = re.escape("".join(char for char in map(chr, range(128)) if char not in joined)) or SPACE
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores)
-        self.cut = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if apart else r"(?s).+").findall
-        self.words: dict[str, list[int]] = {}
+        self.cut = re.compile(self._cuts()).findall
+        self.words = Words(self)
         self.n_pairs = 0
 
-    def _follows(self, before: int, token: int) -> bool:
+    def _cuts(self) -> str:
+        """A pattern of what can be merged on its own, as no piece reaches across its ends."""
+        pairs = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
+        if any(pair[1] == SPACE != pair[0] for pair in pairs):
+            return r"(?s).+"
+        joined = set("".join(pairs))
+        symbols = {char for char in map(chr, range(128)) if char in joined and not char.isalnum()} | {SPACE}
+        alone = {char for char in map(chr, range(128)) if char not in joined}
+        leading = {pair[0] for pair in pairs if pair[1] in symbols} - symbols
+        written = lambda chars: re.escape("".join(sorted(chars)))
+        ends = written(symbols | alone)
+        word = f"{SPACE}*+[^{ends}{written(leading)}]++(?=[{ends}]|\\Z)"
+        return f"{word}|{SPACE}*[^{SPACE}{written(alone)}]+|{SPACE}+|(?s:.)"
+
+    def follows(self, before: int, token: int) -> bool:
         """Whether merging the characters of both tokens gives these two; with ``NOTHING`` before, the token alone."""
         first = self.texts[before] if before >= 0 else ""
         parts = [*first, *self.texts[token]]
@@ -103,49 +141,32 @@ class PieceCoder:
             edge -= at + 1 < edge
         return len(parts) == (2 if first else 1)
 
-    def _remember(self, verdicts: dict[int, bool], before: int, token: int) -> bool:
+    def make_room_for_pair(self) -> None:
         self.n_pairs += 1
         if self.n_pairs > MEMO_PAIRS:
             self.n_pairs = 1
-            for _, _, known in self.pieces.values():
-                known.clear()
-        verdicts[before] = fits = self._follows(before, token)
-        return fits
+            for _, _, verdicts in self.pieces.values():
+                verdicts.clear()
 
-    def encode_word(self, text: str) -> list[int]:
+    def encode_word(self, text: str) -> tuple[int, ...]:
         """The ids of normalised text on its own."""
-        last = [NOTHING] * len(text)
-        for end, (size, token, verdicts) in self.pieces.iter(text):
-            if last[end] < 0:
-                before = last[end - size] if end >= size else NOTHING
-                fits = verdicts.get(before)
-                if fits is None:
-                    fits = self._remember(verdicts, before, token)
-                if fits:
-                    last[end] = token
-        ids, end = [], len(text) - 1
+        last = [NOTHING] * (len(text) + 1)  # last[-1] stands for the empty prefix
+        for end, (size, token, can_follow) in self.pieces.iter(text):
+            if last[end] < 0 and can_follow[last[end - size]]:
+                last[end] = token
+        ids, end, texts = [], len(text) - 1, self.texts
         while end >= 0:
             token = last[end]
             if token >= 0:
                 ids.append(token)
-                end -= len(self.texts[token])
+                end -= len(texts[token])
             else:
                 ids += [self.bytes[byte] for byte in reversed(text[end].encode())]
                 end -= 1
-        return ids[::-1]
+        return tuple(reversed(ids))
 
     def encode(self, text: str) -> list[int]:
-        words, ids = self.words, []
-        for word in self.cut(self.model.normalize(text)):
-            known = words.get(word)
-            if known is None:
-                known = self.encode_word(word)
-                if len(word) <= MEMO_WORD_CHARS:
-                    if len(words) >= MEMO_WORDS:
-                        words.clear()
-                    words[word] = known
-            ids += known
-        return ids
+        return list(chain.from_iterable(map(self.words.__getitem__, self.cut(self.model.normalize(text)))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids. A byte that is no part of a character gives a replacement mark."""
@@ -193,7 +214,11 @@ def decode_pieces(df: DataFrame, model: bytes, ids: str = "piece_ids", decoded:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _worker_coder(shared)
         for batch in batches:
-            texts = [coder.decode(value.as_py() or []) for value in batch.column(ids)]
+            flat = batch.column(ids).flatten()
+            if flat.null_count:
+                raise ValueError("an id is NULL")
+            flat, bounds = np.asarray(flat), accumulate(batch.column(ids).value_lengths().fill_null(0).to_pylist(), initial=0)
+            texts = [coder.decode(flat[a:b].tolist()) for a, b in pairwise(bounds)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, decoded])
 
     return kept.mapInArrow(run, schema)
