@@ -31,9 +31,10 @@ from sentencepiece import SentencePieceProcessor
 from bankflow.llm.words import text_slices
 
 SPACE = "▁"
-MEMO_WORDS = 500_000
+MEMO_WORDS = 250_000
 MEMO_WORD_CHARS = 64
-MEMO_PAIRS = 4_000_000
+MEMO_PAIRS = 1_000_000
+DECODED_ROWS = 500
 NOTHING = -1
 
 
@@ -213,13 +214,14 @@ def decode_pieces(df: DataFrame, model: bytes, ids: str = "piece_ids", decoded:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _worker_coder(shared)
-        for batch in batches:
-            flat = batch.column(ids).flatten()
-            if flat.null_count:
-                raise ValueError("an id is NULL")
-            flat, bounds = np.asarray(flat), accumulate(batch.column(ids).value_lengths().fill_null(0).to_pylist(), initial=0)
-            texts = [coder.decode(flat[a:b].tolist()) for a, b in pairwise(bounds)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, decoded])
+        for whole in batches:
+            for batch in (whole.slice(k, DECODED_ROWS) for k in range(0, whole.num_rows, DECODED_ROWS)):
+                flat, sizes = batch.column(ids).flatten(), batch.column(ids).value_lengths().fill_null(0)
+                if flat.null_count:
+                    raise ValueError("an id is NULL")
+                flat, bounds = np.asarray(flat), accumulate(sizes.to_pylist(), initial=0)
+                texts = [coder.decode(flat[a:b].tolist()) for a, b in pairwise(bounds)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, decoded])
 
     return kept.mapInArrow(run, schema)
 
