@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankflow.llm.hot_keys import join_totals
 from bankflow.llm.words import shingle_sets, text_slices
 from bankflow.operators.graph import connected_members
 from bankflow.session import materialize
@@ -56,7 +57,10 @@ def _set_key(shingles: np.ndarray) -> int:
 
 
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id, set_key, n_shingles`` of every row, and ``sampled``, its shingles in the sampled part of the hash range."""
+    """``doc_id, body, set_key, n_shingles`` of every row, and ``sampled``, its shingles in the sampled part of the hash range.
+
+    ``body`` is a hash of the text. Ids can be NULL or repeated, but a row's id and text together tell it from others.
+    """
     top = np.uint64(int(SAMPLED_RANGE * 2**64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,16 +69,24 @@ def set_sizes(docs: DataFrame) -> DataFrame:
                 sets = [(_set_key(s), len(s), np.searchsorted(s, top)) for s in shingle_sets(part.column("text"), SHINGLE_WORDS)]
                 keys, sizes, sampled = zip(*sets)
                 columns = [pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(sampled, pa.int32())]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", "set_key", "n_shingles", "sampled"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("body"), *columns], names=["doc_id", "body", "set_key", "n_shingles", "sampled"])
+
+    named = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("body"))
+    return named.mapInArrow(run, f"doc_id long, body long, {_SET}, sampled int")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, f"doc_id long, {_SET}, sampled int")
+def _of_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id and hashed text are in ``chosen``; NULL ids match each other."""
+    other = chosen.select(F.col("doc_id").alias("_id"), F.col("body").alias("_of"))
+    return docs.join(other, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_of")), "left_semi")
 
 
 def _sampled_blocks(docs: DataFrame, blocks: int) -> DataFrame:
     """The sampled shingles of all sets, packed by hash range: one row per run of documents and range.
 
     A row lists its owners' keys, how many shingles each has in the range, and the shingles.
-    A task passes each distinct set on once, so copies do not multiply.
+    A task passes each distinct set on once, so copies do not multiply. Shingles that several sets of one slice hold are counted
+    for these sets at once, in rows without shingles, and passed on a single time for owner 0, so that a shingle of every document fills no task.
     """
     top = np.uint64(int(SAMPLED_RANGE * 2**64))
     width = np.uint64(int(top) // blocks + 1)
@@ -96,6 +108,16 @@ def _sampled_blocks(docs: DataFrame, blocks: int) -> DataFrame:
                     continue
                 values = np.concatenate(sets)
                 owners = np.repeat(np.arange(len(keys)), [len(s) for s in sets])
+                order = np.argsort(values, kind="stable")
+                values, owners = values[order], owners[order]
+                same = values[1:] == values[:-1]
+                first, last = np.concatenate(([True], ~same)), np.concatenate((~same, [True]))
+                found = np.bincount(owners[~(first & last)], minlength=len(keys)).astype(np.int32)
+                credited = np.array([0, len(keys)])
+                columns = [pa.array([0], pa.int32()), _binary_rows(np.array(keys, np.int64), credited), _binary_rows(found, credited), pa.array([b""])]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "owners", "counts", "shingles"])
+                keys.append(0)
+                values, owners = values[first], np.where(last, owners, len(keys) - 1)[first]
                 place = (values // width).astype(np.int64)
                 order = np.argsort(place * len(keys) + owners, kind="stable")
                 values, cell = values[order], (place * len(keys) + owners)[order]
@@ -120,6 +142,10 @@ def repeated_counts(docs: DataFrame) -> DataFrame:
         owners, values = [], []
         for batch in batches:
             for own, counts, shingles in zip(*(batch.column(name) for name in ("owners", "counts", "shingles"))):
+                if not len(shingles.as_buffer()):
+                    counted = [pa.array(np.frombuffer(column.as_buffer(), kind)) for column, kind in ((own, np.int64), (counts, np.int32))]
+                    yield pa.RecordBatch.from_arrays(counted, names=["set_key", "repeated"])
+                    continue
                 owners.append(np.repeat(np.frombuffer(own.as_buffer(), np.int64), np.frombuffer(counts.as_buffer(), np.int32)))
                 values.append(np.frombuffer(shingles.as_buffer(), np.uint64).copy())
         if not owners:
@@ -142,9 +168,9 @@ def repeated_counts(docs: DataFrame) -> DataFrame:
 def near_copy_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
     """``set_key, n_shingles, shingles`` (array of long) of the sets that pass the first filter."""
     counts = repeated_counts(docs).groupBy("set_key").agg(F.sum("repeated").alias("repeated"))
-    sets = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sampled").alias("sampled"))
+    sets = sizes.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "body")).alias("of"), F.first("n_shingles").alias("n_shingles"), F.first("sampled").alias("sampled"))
     missing = F.col("sampled") - F.coalesce("repeated", F.lit(0))
-    left = sets.join(counts, "set_key", "left").where(missing * 100 <= F.col("n_shingles") * (100 - PERCENT)).select("doc_id")
+    left = sets.join(counts, "set_key", "left").where(missing * 100 <= F.col("n_shingles") * (100 - PERCENT)).select("of.*")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +181,7 @@ def near_copy_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
                 columns = [pa.array([_set_key(s) for s in sets], pa.int64()), pa.array(np.diff(bounds).astype(np.int32)), pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), flat)]
                 yield pa.RecordBatch.from_arrays(columns, names=["set_key", "n_shingles", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(left, "doc_id", "left_semi").select("text")
+    texts = _of_rows(docs, left).select("text")
     return texts.mapInArrow(run, f"{_SET}, shingles array<long>").where("n_shingles > 0").dropDuplicates(["set_key"])
 
 
@@ -262,24 +288,36 @@ def linked_classes(sets: DataFrame) -> DataFrame:
     return _classes(first.unionByName(second))
 
 
+def _classified(docs: DataFrame) -> DataFrame:
+    """``doc_id, body, n_shingles, class_key`` of every row."""
+    sizes, _ = materialize(set_sizes(docs), "set_sizes")
+    sets, _ = materialize(near_copy_sets(docs, sizes), "sets")
+    named = sizes.join(linked_classes(sets), "set_key", "left")
+    return materialize(named.select("doc_id", "body", "n_shingles", F.coalesce("class_key", "set_key").alias("class_key")), "classified")[0]
+
+
 def near_copy_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that links reach, the document's own included. NULL texts
-    and texts without words have no shingles and link with nothing. Repeated rows are
-    answered each. An empty table gives no rows.
+    and texts without words have no shingles and link with nothing. Repeated rows, and rows that share an id, are
+    answered each. Links also pass through rows without an id; a class in which no row has one has a NULL ``component_id``. An empty
+    table gives no rows.
     """
-    sizes, _ = materialize(set_sizes(docs), "set_sizes")
-    sets, _ = materialize(near_copy_sets(docs, sizes), "sets")
-    classes = linked_classes(sets)
-    named = sizes.join(classes, "set_key", "left").withColumn("class_key", F.coalesce("class_key", "set_key"))
-    lowest = named.where("n_shingles > 0").groupBy("class_key").agg(F.min("doc_id").alias("component_id"))
-    return named.join(lowest, "class_key", "left").select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    rows = _classified(docs)
+    worded = rows.where("n_shingles > 0")
+    lowest = worded.groupBy("class_key").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("_rows"))
+    alone = rows.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
+    both = join_totals(worded, lowest, "class_key", "_rows").drop("_rows").unionByName(alone)
+    return both.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id. All columns stay."""
-    kept = near_copy_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each class, the one with the smallest id, or one without an id if none has one. All columns stay.
+
+    Rows that share an id are told apart by their texts. Rows without words are in no class and all stay.
+    """
+    worded = _classified(docs).where("n_shingles > 0")
+    kept = worded.groupBy("class_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body")).alias("of")).select("of.doc_id", "of.body")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    return _of_rows(docs.where(has_words), kept).dropDuplicates(["doc_id", "text"]).unionByName(docs.where(~has_words))

@@ -6,8 +6,8 @@ labels the unlabelled documents that it is sure of for the other, and both learn
 labelled documents that neither has seen, a last model calibrates the two views and weighs
 them into one probability, by which all documents are judged.
 
-Training uses at most ``MAX_LABELLED`` labelled and ``MAX_POOL`` unlabelled documents, chosen by a hash
-of their ids; every document is scored.
+Features of every document are stored once. Training reads at most ``MAX_LABELLED`` labelled documents; in each round all
+others are scored, and of those that a view is sure of, about ``MAX_TAUGHT`` teach the other. Both samples go by a hash of the ids.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankflow.llm.words import ngram_hashes, text_slices, word_hashes
-from bankflow.session import materialize
+from bankflow.session import materialize, remove_own_folder
 
 MAX_LABELLED = 20_000
-MAX_POOL = 10_000
+MAX_TAUGHT = 10_000
 ROUNDS = 2
 SURE = 0.98
 HELD_OUT_TENTHS = 3
@@ -62,15 +62,15 @@ def metadata_features(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def _features(docs: DataFrame) -> DataFrame:
-    """``doc_id, label, text_view, metadata_view`` (arrays of double)."""
+    """``doc_id, text_view, metadata_view`` (arrays of float)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                views = [pa.array(list(x), pa.list_(pa.float64())) for x in (text_features(part.column("text")), metadata_features(part))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("label"), *views], names=["doc_id", "label", "text_view", "metadata_view"])
+                views = [pa.array(list(x), pa.list_(pa.float32())) for x in (text_features(part.column("text")), metadata_features(part))]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *views], names=["doc_id", "text_view", "metadata_view"])
 
-    return docs.mapInArrow(run, "doc_id long, label double, text_view array<double>, metadata_view array<double>")
+    return docs.mapInArrow(run, "doc_id long, text_view array<float>, metadata_view array<float>")
 
 
 def _logit(weights: np.ndarray, view: str) -> Column:
@@ -86,33 +86,43 @@ def _fit(rows: DataFrame, view: str) -> np.ndarray:
     return np.append(model.coefficients.toArray(), model.intercept)
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights of the text view, the metadata view, and of their combination.
 
-    Documents with a NULL or contradictory label count as unlabelled. Labels of only one value, or none, give
-    models that return that value's share (1 without labels), so that nothing is rejected for want of examples.
+    Documents with a NULL or contradictory label count as unlabelled, as do labelled ones beyond ``MAX_LABELLED``. Labels of only one value,
+    or none, give models that return that value's share (1 without labels), so that nothing is rejected for want of examples.
     """
+    spark = docs.sparkSession
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias("label"), F.max(label).alias("other")).where("label = other")
-    chosen = known.select("doc_id", F.col("label").cast("double")).orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED)
-    pool = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id")).limit(MAX_POOL)
-    sample = F.broadcast(chosen.unionByName(pool.withColumn("label", F.lit(None).cast("double"))))
-    rows, _ = materialize(_features(_inputs(docs).join(sample, "doc_id").select("doc_id", "label", "text", "lang", "source", "n_chars")), "features")
+    chosen, _ = materialize(known.select("doc_id", F.col("label").cast("double")).orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED), "labels")
+    rows, folder = materialize(_features(_inputs(docs)), "features")
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(10)) < HELD_OUT_TENTHS
-    taught, held_out, pool = rows.where(F.col("label").isNotNull() & ~fold), rows.where(F.col("label").isNotNull() & fold), rows.where(F.col("label").isNull())
+    labelled, _ = materialize(rows.join(F.broadcast(chosen), "doc_id").withColumn("held_out", fold), "labelled")
+    taught, held_out = labelled.where("NOT held_out").drop("held_out"), labelled.where("held_out")
     if min(part.select("label").distinct().count() for part in (taught, held_out)) < 2:
+        remove_own_folder(spark, folder)
         return np.zeros(132), np.zeros(LANGUAGE_BUCKETS + SOURCE_BUCKETS + 2), np.array([0.0, 0.0, 10.0])
-    views, extra = ("text_view", "metadata_view"), {"text_view": None, "metadata_view": None}
-    for turn in range(ROUNDS + 1):
-        weights = {view: _fit(taught if extra[view] is None else taught.unionByName(extra[view]), view) for view in views}
-        if turn < ROUNDS:
+    pool = rows.join(F.broadcast(chosen), rows["doc_id"].eqNullSafe(chosen["doc_id"]), "left_anti")
+    views, extra = ("text_view", "metadata_view"), {}
+    for turn in range(rounds + 1):
+        weights = {view: _fit(taught.select(view, "label").unionByName(extra[view]) if view in extra else taught, view) for view in views}
+        if turn < rounds:
             for view, other in (views, views[::-1]):
-                sure = float(np.log(SURE / (1 - SURE)))
-                scored = pool.withColumn("logit", _logit(weights[view], view)).where(F.abs("logit") >= sure)
-                extra[other] = scored.withColumn("label", (F.col("logit") > 0).cast("double")).drop("logit")
+                extra[other] = _sure_labels(pool, weights[view], view, other)
+    remove_own_folder(spark, folder)
     both = held_out.select("label", F.array(*[_logit(weights[view], view) for view in views]).alias("logits"))
     return weights["text_view"], weights["metadata_view"], _fit(both, "logits")
 
 
+def _sure_labels(pool: DataFrame, weights: np.ndarray, view: str, other: str) -> DataFrame:
+    """View ``other`` of documents that ``view`` is sure of, with the ``label`` it gives them: all, or a share that makes about ``MAX_TAUGHT``."""
+    logit = _logit(weights, view)
+    sure = pool.where(F.abs(logit) >= float(np.log(SURE / (1 - SURE))))
+    share = min(1.0, MAX_TAUGHT / max(sure.count(), 1))
+    part = F.pmod(F.xxhash64(F.lit("taught"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000
+    return materialize(sure.where(part).select(other, (logit > 0).cast("double").alias("label")), "taught")[0]
+
+
 def _inputs(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", "lang", "source", F.col("n_chars").cast("long"))
 

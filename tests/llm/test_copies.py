@@ -85,3 +85,19 @@ def test_one_document_of_each_class_stays(docs_of):
     docs = docs_of([text, text + " more", "other", None, ""]).selectExpr("*", "'x' as set_key")
     assert sorted(r.doc_id for r in jaccard_join.drop_near_copies(docs).collect()) == [0, 2, 3, 4]
     assert jaccard_join.near_copy_classes(docs.limit(0)).count() == 0
+
+
+def test_rows_without_id_or_with_a_shared_one(docs_of):
+    words = [f"w{i}" for i in range(200)]
+    changed = lambda n: " ".join(["x"] * n + words[n:])
+    # The first and last text are linked only through the middle one, which has no id.
+    chain = [(1, changed(0)), (None, changed(24)), (3, changed(48))]
+    unrelated = [(7, "one two three four five six"), (7, "six five four three two one"), (None, "a b c d e f g"), (None, "g f e d c b a"), (None, None), (None, "")]
+    docs = docs_of(chain + unrelated).selectExpr("*", "'x' as body")
+    found = jaccard_join.near_copy_classes(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found if r.n_shingles > 100) == [(0, 1), (1, 1), (3, 1)]
+    assert len(found) == 9 and sorted(r.component_id for r in found if r.doc_id == 7) == [7, 7]
+    kept = jaccard_join.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted([changed(0)] + [text or "" for _, text in unrelated])
+    assert jaccard_join.drop_near_copies(docs_of([(None, changed(0)), (None, changed(0)), (None, changed(2))])).count() == 1
