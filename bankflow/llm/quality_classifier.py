@@ -108,16 +108,19 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: in
         weights = {view: _fit(taught.select(view, "label").unionByName(extra[view]) if view in extra else taught, view) for view in views}
         if turn < rounds:
             for view, other in (views, views[::-1]):
-                extra[other] = _sure_labels(pool, weights[view], view, other)
+                extra[other] = _sure_labels(pool, weights, view, other)
     remove_own_folder(spark, folder)
     both = held_out.select("label", F.array(*[_logit(weights[view], view) for view in views]).alias("logits"))
     return weights["text_view"], weights["metadata_view"], _fit(both, "logits")
 
 
-def _sure_labels(pool: DataFrame, weights: np.ndarray, view: str, other: str) -> DataFrame:
-    """View ``other`` of documents that ``view`` is sure of, with the ``label`` it gives them: all, or a share that makes about ``MAX_TAUGHT``."""
-    logit = _logit(weights, view)
-    sure = pool.where(F.abs(logit) >= float(np.log(SURE / (1 - SURE))))
+def _sure_labels(pool: DataFrame, weights: dict[str, np.ndarray], view: str, other: str) -> DataFrame:
+    """View ``other`` of documents that ``view`` is sure of, with the ``label`` it gives them: all, or a share that makes about ``MAX_TAUGHT``.
+
+    Where the other view is sure of the opposite, neither teaches.
+    """
+    logit, certain = _logit(weights[view], view), float(np.log(SURE / (1 - SURE)))
+    sure = pool.where((F.abs(logit) >= certain) & (_logit(weights[other], other) * F.signum(logit) > -certain))
     share = min(1.0, MAX_TAUGHT / max(sure.count(), 1))
     part = F.pmod(F.xxhash64(F.lit("taught"), "doc_id"), F.lit(1_000_000)) < share * 1_000_000
     return materialize(sure.where(part).select(other, (logit > 0).cast("double").alias("label")), "taught")[0]

@@ -95,11 +95,11 @@ def test_classifier_without_labels_keeps_everything(spark, docs_of):
 def test_views_teach_each_other(spark):
     # Made-up texts. Labels know only one kind of junk; the other kind comes from the same source, without labels.
     prose = lambda i: " ".join(f"word{(i * 7 + k) % 50}" for k in range(40))
-    known_junk, new_junk = (lambda i: " ".join(f"BUY{k % (i % 5 + 2)}$$$" for k in range(40))), (lambda i: prose(i).replace(" ", "~ "))
+    known_junk, new_junk = (lambda i: " ".join(f"BUY{k % (i % 5 + 2)}$$$" for k in range(40))), (lambda i: " ".join(f"{a}~ {b}~" for a, b in zip(prose(i).split()[:20], known_junk(i).split())))
     rows = [(i, prose(i), "en", "press", 300) for i in range(300)] + [(300 + i, known_junk(i), "en", "spam", 300) for i in range(300)]
     rows += [(600 + i, new_junk(i), "en", "spam", 300) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     labels = spark.createDataFrame([(i, int(i < 300)) for i in range(600)] + [(600, None), (601, 0), (601, 1)], "doc_id long, quality int")
     junk = qc.text_features(pa.array([new_junk(3)]))[0]
-    alone, taught = (qc.train(docs, labels, rounds=rounds)[0] for rounds in (0, 2))
-    assert junk @ taught[:-1] + taught[-1] < 0 < junk @ alone[:-1] + alone[-1]
+    alone, taught = (junk @ weights[:-1] + weights[-1] for weights in (qc.train(docs, labels, rounds=rounds)[0] for rounds in (0, 2)))
+    assert taught < -2 < -1 < alone
