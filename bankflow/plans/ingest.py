@@ -15,6 +15,7 @@ at any point is repaired by re-running with the same batch id.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -306,34 +307,68 @@ def run_all(
     fails, the earlier ones stay written and the error is raised with the pipeline named.
     """
     run = run.resolve()
-    ops = OpsTables(spark, f"{schema}_ops")
     results = []
-    for pipeline_id, runner, path in (
-        ("core_txn", run_transactions_incremental, feed_path(root, "transactions")),
-        ("cards", run_cards, root),
-        ("compliance", run_compliance, root),
-    ):
-        target = f"{(domain_schemas or {}).get(pipeline_id, schema)}.{BRONZE_TABLES[pipeline_id]}"
+    for name in PIPELINES:
         try:
-            results.append(runner(spark, path, target, ops, RunSettings(run.batch_id, run.clock, str(uuid.uuid4()))))
+            results.append(_load(spark, name, root, schema, RunSettings(run.batch_id, run.clock, str(uuid.uuid4())), domain_schemas))
         except Exception as exc:
-            raise RuntimeError(f"bronze load {pipeline_id} failed after {len(results)} earlier load(s)") from exc
+            raise RuntimeError(f"bronze load {name} failed after {len(results)} earlier load(s)") from exc
     return _summary(spark, results)
 
 
 PIPELINES = ("core_txn", "cards", "compliance")
 
 
-def run_one(spark: SparkSession, name: str, root: str, schema: str, run: RunSettings = RunSettings()) -> DataFrame:
-    """Run the one named bronze load (core_txn, cards or compliance) with its own batch id."""
+def _load(spark, name: str, root: str, schema: str, run: RunSettings, domain_schemas: dict[str, str] | None, on_stage=None) -> RunResult:
+    """One load into its table. Marks and audit events are kept under ``schema``, whatever schema the table lies in."""
+    runner, path = {
+        "core_txn": (run_transactions_incremental, feed_path(root, "transactions")),
+        "cards": (run_cards, root),
+        "compliance": (run_compliance, root),
+    }[name]
+    target = f"{(domain_schemas or {}).get(name, schema)}.{BRONZE_TABLES[name]}"
+    return runner(spark, path, target, OpsTables(spark, f"{schema}_ops"), run, on_stage=on_stage)
+
+
+def run_one(
+    spark: SparkSession, name: str, root: str, schema: str, run: RunSettings = RunSettings(), domain_schemas: dict[str, str] | None = None
+) -> DataFrame:
+    """Run the one named bronze load (core_txn, cards or compliance) with its own batch id.
+
+    ``schema`` and ``domain_schemas`` mean the same as in ``run_all``. With equal values, both share tables and marks.
+    """
     if name not in PIPELINES:
         raise ValueError(f"unknown pipeline {name!r}; expected one of {', '.join(PIPELINES)}")
-    ops = OpsTables(spark, f"{schema}_ops")
-    target = f"{schema}.{BRONZE_TABLES[name]}"
-    if name == "core_txn":
-        result = run_transactions_incremental(spark, feed_path(root, "transactions"), target, ops, run)
-    elif name == "cards":
-        result = run_cards(spark, root, target, ops, run)
-    else:
-        result = run_compliance(spark, root, target, ops, run)
-    return _summary(spark, [result])
+    return _summary(spark, [_load(spark, name, root, schema, run, domain_schemas)])
+
+
+def run_chain(
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    clock: dt.datetime | None = None,
+    domain_schemas: dict[str, str] | None = None,
+    *,
+    retries: int = 3,
+    wait_seconds: float = 60,
+    on_stage: Callable[[str, str], None] | None = None,
+) -> DataFrame:
+    """The scheduled job: the three loads as a chain of tasks, each a run of its own with its own batch id.
+
+    A task starts only after the one before it succeeded. A failed task is tried again, up to ``retries`` times, with the same
+    batch id, so that no row is added twice. Tables and marks are those of ``run_all`` with equal schemas.
+    ``on_stage`` is called with the pipeline and the stage that ``ingest`` reports.
+    """
+    results = []
+    for name in PIPELINES:
+        run = RunSettings(clock=clock).resolve()
+        stage = None if on_stage is None else lambda reached, name=name: on_stage(name, reached)
+        for attempt in range(retries + 1):
+            try:
+                results.append(_load(spark, name, root, schema, RunSettings(run.batch_id, run.clock, str(uuid.uuid4())), domain_schemas, stage))
+                break
+            except Exception as exc:
+                if attempt == retries:
+                    raise RuntimeError(f"bronze load {name} failed {retries + 1} times; later loads were not started") from exc
+                time.sleep(wait_seconds)
+    return _summary(spark, results)

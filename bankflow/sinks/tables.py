@@ -106,3 +106,15 @@ def write_jsonl(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
         .option("dateFormat", DATE_FORMAT)
         .json(path)
     )
+
+
+def insert_new(df: DataFrame, name: str, key: list[str]) -> None:
+    """Add the rows of ``df`` whose ``key`` table ``name`` doesn't hold yet, so a repeated run adds nothing.
+
+    Rows that the table holds stay as they are. Of rows in ``df`` with an equal key, one is added. Only the key columns of the table are read.
+    """
+    spark = df.sparkSession
+    rows = df.dropDuplicates(key)
+    if table_exists(spark, name):
+        rows = rows.join(spark.table(name).select(*key), key, "left_anti")
+    save_table(rows, name, mode="append")

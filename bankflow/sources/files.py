@@ -29,10 +29,13 @@ def read_csv_typed(
     schema: T.StructType | None = None,
     *,
     mode: str = "FAILFAST",
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read headed CSV into typed columns.
 
+    A quoted field may hold line breaks, so each file is read whole by one task and a large feed needs many files. A feed
+    of few, very large files without such breaks is split among tasks with ``multi_line=False``.
+
     With a schema, the header must name the schema's columns in the same order
     (``enforceSchema=false``), so a reordered or renamed file fails instead of binding by
     position. A quote inside a quoted field is doubled. Without one, types are inferred (an extra pass over the data; identifiers may
@@ -53,10 +56,10 @@ def read_csv_typed(
     return reader.option("enforceSchema", False).schema(schema).csv(path)
 
 
-def read_csv_raw(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_csv_raw(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """Read headed CSV with every column as text named by the header.
 
-    Values keep their exact text (leading zeros, number and date forms); an empty field is NULL.
+    ``multi_line`` is as in ``read_csv_typed``. Values keep their exact text (leading zeros, number and date forms); an empty field is NULL.
     """
     return (
         spark.read.option("header", True)

@@ -28,7 +28,7 @@ def start_txn_silver_stream(
     use_utc(spark)
     reader = spark.readStream.schema(schemas.TRANSACTION).option("header", True).option("mode", "FAILFAST")
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    reader = reader.option("escape", '"').option("enforceSchema", False)
+    reader = reader.option("escape", '"').option("enforceSchema", False).option("multiLine", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(folder)

@@ -232,3 +232,61 @@ def test_csv_inference_reads_types_but_loses_leading_zeros(spark, feed_root):
     assert df.first()["mcc"] == 742
     raw = read_csv_raw(spark, folder)
     assert raw.first()["mcc"] == "0742"
+
+
+def _six_feeds(root: str) -> str:
+    """All feeds under ``root``, with a line break inside a quoted memo."""
+    broken = TXN_ROWS[0].replace("DEBIT transaction ", '"two ""quoted""\nlines"').replace("TXN000000000001", "TXN000000000009")
+    _write(os.path.join(root, "transactions"), "a.csv", [HEADER, *TXN_ROWS, broken])
+    _write(os.path.join(root, "card_auth"), "a.json", [json.dumps({"event_id": "AUTH1", "auth_ts": "2025-11-01T00:00:00Z"})])
+    _write(os.path.join(root, "card_clearing"), "a.csv", [",".join(schemas.CARD_CLEARING.fieldNames()), "CLR1,AUTH1,MEM1,5,USD,2025-11-02,M1,US"])
+    _write(os.path.join(root, "watchlist"), "a.csv", [",".join(schemas.WATCHLIST.fieldNames()), "SL1,Made Up,,US,PRIMARY,2020-01-01"])
+    _write(os.path.join(root, "blocked"), "a.csv", [",".join(schemas.BLOCKED.fieldNames()), "BLK1,Made Up Too,FRAUD_CONFIRMED,ACTIVE"])
+    _write(os.path.join(root, "advisories"), "a.json", [json.dumps({"generated_at": "2025-11-01T00:00:00Z", "advisories": [{"advisory_id": "A1", "title": "Made up"}]})])
+    return root
+
+
+def test_line_breaks_in_quoted_fields_survive_readers_and_loads(spark, feed_root):
+    root = _six_feeds(feed_root)
+    path, memo = plans.feed_path(root, "transactions"), 'two "quoted"\nlines'
+    for rows in (read_csv_typed(spark, path, schemas.TRANSACTION), read_csv_raw(spark, path)):
+        assert rows.count() == 6 and rows.where(F.col("description") == memo).count() == 1
+    schema = unique_name("bronze")
+    plans.run_one(spark, "core_txn", root, schema)
+    assert spark.table(f"{schema}.txn_core_raw").where(F.col("description") == memo).count() == 1
+
+
+def test_single_loads_share_marks_with_common_ones(spark, feed_root):
+    root, schema = _six_feeds(feed_root), unique_name("loads")
+    domains = {name: f"{schema}_{name}" for name in plans.PIPELINES}
+    plans.run_all(spark, root, schema, plans.RunSettings(clock=CLOCK), domains)
+    result = plans.run_one(spark, "core_txn", root, schema, plans.RunSettings("own", CLOCK), domains).collect()
+    target = f"{schema}_core_txn.txn_core_raw"
+    assert [tuple(r) for r in result] == [("core_txn", 0, target, "own")]
+    assert spark.table(target).count() == 5
+    (cards,) = plans.run_one(spark, "cards", root, schema, plans.RunSettings(clock=CLOCK), domains).collect()
+    written = spark.table(cards.target).where(F.col("_batch_id") == cards.batch_id)
+    assert (cards.records_processed, written.count(), spark.table(cards.target).count()) == (2, 2, 4)
+    assert spark.table(f"{schema}_compliance.ofac_watchlist_raw").count() == 3
+
+
+def test_failed_task_of_the_chain_is_retried_without_repeating_rows(spark, feed_root):
+    root, schema, reached = _six_feeds(feed_root), unique_name("chain"), []
+
+    def fail_twice(name, stage):
+        reached.append((name, stage))
+        if name == "cards" and stage == "written" and reached.count((name, stage)) < 3:
+            raise plans.StopRun("made up for the test")
+
+    summary = plans.run_chain(spark, root, schema, CLOCK, wait_seconds=0, on_stage=fail_twice).collect()
+    assert [(r.pipeline_id, r.records_processed) for r in summary] == [("core_txn", 5), ("cards", 2), ("compliance", 3)]
+    assert len({r.batch_id for r in summary}) == 3
+    assert spark.table(f"{schema}.card_auth_raw").count() == 2
+    events = spark.table(f"{schema}_ops.audit_events").groupBy("pipeline_id", "status").count().collect()
+    assert sorted(map(tuple, events)) == [("cards", "FAILED", 2), ("cards", "SUCCESS", 1), ("compliance", "SUCCESS", 1), ("core_txn", "SUCCESS", 1)]
+
+    def always_fail(name, stage):
+        raise plans.StopRun("made up for the test")
+
+    with pytest.raises(RuntimeError, match="core_txn failed 2 times"):
+        plans.run_chain(spark, root, unique_name("chain"), CLOCK, retries=1, wait_seconds=0, on_stage=always_fail)
