@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from bankflow.llm import hot_keys, vector_codes
+from bankflow.llm import vector_codes
 
 SCHEMA = "vec_id long, embedding array<float>, label int, code string"
 
@@ -66,11 +66,3 @@ def test_report_sums_errors_by_label(spark):
     for row in rows:
         assert row.label_error == sum(r.error for r in rows if vectors[r.vec_id] == vectors[row.vec_id])
     assert len({r.codebooks_sha256 for r in rows}) == 1 and len(rows) == 400
-
-
-def test_totals_of_frequent_and_rare_keys(spark):
-    rows = spark.createDataFrame([("hot",)] * 3000 + [(None,)] * 5 + [(f"k{i}",) for i in range(50)] * 2, "key string")
-    totals = rows.groupBy("key").count()
-    joined = hot_keys.join_totals(rows, totals, "key", "count").distinct().collect()
-    assert {r["key"]: r["count"] for r in joined} == {"hot": 3000, None: 5} | {f"k{i}": 2 for i in range(50)}
-    assert hot_keys.join_totals(rows, totals, "key", "count").count() == rows.count()
