@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import codecs
 import re
+import weakref
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,7 +23,6 @@ from itertools import accumulate, chain, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +57,7 @@ class Verdicts(dict):
     """For one token, whether it can follow another; worked out when first asked for."""
 
     def __init__(self, coder: PieceCoder, token: int):
-        self.coder, self.token = coder, token
+        self.coder, self.token = weakref.proxy(coder), token
 
     def __missing__(self, before: int) -> bool:
         self.coder.make_room_for_pair()
@@ -69,7 +69,7 @@ class Words(dict):
     """The ids of words. Short ones are kept, ``MEMO_WORDS`` at most."""
 
     def __init__(self, coder: PieceCoder):
-        self.coder = coder
+        self.coder = weakref.proxy(coder)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         ids = self.coder.encode_word(word)
@@ -176,8 +176,9 @@ class PieceCoder:
 
 
 @lru_cache(maxsize=1)
-def _worker_coder(model: Broadcast) -> PieceCoder:
-    return PieceCoder(model.value)
+def _worker_coder(model: bytes) -> PieceCoder:
+    """The coder of a worker process, which serves all jobs with the same model."""
+    return PieceCoder(model)
 
 
 def encode_pieces(df: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids") -> DataFrame:
@@ -190,7 +191,7 @@ def encode_pieces(df: DataFrame, model: bytes, text: str = "text", ids: str = "p
     schema = T.StructType([*kept.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType(), False), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _worker_coder(shared)
+        coder = _worker_coder(shared.value)
         for batch in batches:
             for part in text_slices(batch, text):
                 values, offsets = array("i"), [0]
@@ -213,7 +214,7 @@ def decode_pieces(df: DataFrame, model: bytes, ids: str = "piece_ids", decoded:
     schema = T.StructType([*kept.schema.fields, T.StructField(decoded, T.StringType(), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _worker_coder(shared)
+        coder = _worker_coder(shared.value)
         for whole in batches:
             for batch in (whole.slice(k, DECODED_ROWS) for k in range(0, whole.num_rows, DECODED_ROWS)):
                 flat, sizes = batch.column(ids).flatten(), batch.column(ids).value_lengths().fill_null(0)
