@@ -150,10 +150,11 @@ def _render(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.concat(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        # Large and small numbers are cast to text with an exponent; as decimals they are written out.
-        plain = F.regexp_replace(c.cast("string").cast("decimal(38,12)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1")
+        # Large and small numbers are cast to text with an exponent; as decimals they are written out, where that is exact.
+        text = c.cast("string")
+        plain = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), r"(\.\d*?[1-9])0+$|\.0+$", "$1")
         plain = F.when(plain.contains("."), plain).otherwise(F.concat(plain, F.lit(".0")))
-        return F.when(c.cast("string").contains("E") & (F.abs(c) >= 1e-3) & (F.abs(c) < 1e17), plain).otherwise(c.cast("string"))
+        return F.when(text.contains("E") & (plain.try_cast("double") == c), plain).otherwise(text)
     return c.cast("string")
 
 

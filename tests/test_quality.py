@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bankflow.operators.fraud import cash_report_changes
 from bankflow.operators.marks import MarkStore, filter_after_mark, filter_missing_cursor, lookup_marks, max_cursor
 from bankflow.operators.quality import (
     NullCheck,
@@ -15,6 +17,7 @@ from bankflow.operators.quality import (
     UniquenessCheck,
     check_results,
     null_check,
+    profile_columns,
     range_check,
     schema_drift,
     uniqueness_check,
@@ -159,3 +162,18 @@ def test_drifted_batches_are_refused():
     for batch in (T.StructType().add("extra", "string"), T.StructType().add("id", "long")):
         with pytest.raises(SchemaDrift):
             refuse_drift(target, batch)
+
+
+def test_profile_writes_numbers_out(spark):
+    for values, low, high in (([0.0005, 12345678.0], "0.0005", "12345678.0"), ([-98765432.25, 7.5], "-98765432.25", "7.5"), ([1e300, float("nan")], "1.0E300", "1.0E300")):
+        row = profile_columns(_vals(spark, values, "double")).first()
+        assert (row["min_value"], row["max_value"]) == (low, high)
+
+
+def test_unchanged_cash_report_without_a_member_is_left_alone(spark):
+    rows = [(None, dt.date(2025, 11, 1), "CASH_DEPOSIT", Decimal(12000), "A1"), ("M1", dt.date(2025, 11, 1), "CASH_DEPOSIT", Decimal(11000), "A2")]
+    schema = "member_id string, transaction_date date, transaction_type string, amount decimal(18,2), account_id string"
+    filed = spark.createDataFrame(rows, schema)
+    assert cash_report_changes(filed, filed).count() == 0
+    changes = cash_report_changes(filed, filed.where("member_id = 'M1'")).collect()
+    assert [(r.member_id, r.action) for r in changes] == [(None, "withdraw")]
