@@ -18,11 +18,11 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_transactions(table(spark, tables_dir, "txn_detail"))
 
 
-_TIMED_AUTHS_SQL = f"""
+_ALL_AUTHS_SQL = f"""
 (SELECT *, nullif(replace(card_number, ' ', ''), '') AS card, {iso_instant_sql('auth_ts')} AS auth_instant
  FROM (SELECT DISTINCT ON (event_id) * FROM card_auths))
 """
-_TIMED_AUTHS_FILTERED_SQL = f"(SELECT * FROM {_TIMED_AUTHS_SQL} WHERE card IS NOT NULL AND auth_instant IS NOT NULL)"
+TIMED_AUTHS_SQL = f"(SELECT * FROM {_ALL_AUTHS_SQL} WHERE card IS NOT NULL AND auth_instant IS NOT NULL)"
 
 
 def velocity_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def velocity_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 VELOCITY_FEATURES_SQL = f"""
-WITH a AS (SELECT *, epoch_us(auth_instant) AS t, {money_sql('auth_amount')} AS amt FROM {_TIMED_AUTHS_FILTERED_SQL})
+WITH a AS (SELECT *, epoch_us(auth_instant) AS t, {money_sql('auth_amount')} AS amt FROM {TIMED_AUTHS_SQL})
 SELECT event_id, card, auth_instant,
        count(*) OVER h AS auths_1h, coalesce(sum(amt) OVER h, 0)::DECIMAL(18,2) AS amount_1h,
        count(*) OVER d AS auths_24h, coalesce(sum(amt) OVER d, 0)::DECIMAL(18,2) AS amount_24h,
@@ -54,7 +54,7 @@ SELECT card, CAST(timezone('UTC', auth_instant) AS DATE) AS auth_date,
        count(*) AS total_auths,
        min(auth_instant) FILTER (WHERE auth_amount < 2.0) AS first_tiny,
        max(auth_instant) FILTER (WHERE auth_amount < 2.0) AS last_tiny
-FROM {_TIMED_AUTHS_FILTERED_SQL} GROUP BY 1, 2 HAVING count(*) FILTER (WHERE auth_amount < 2.0) >= 2
+FROM {TIMED_AUTHS_SQL} GROUP BY 1, 2 HAVING count(*) FILTER (WHERE auth_amount < 2.0) >= 2
 """
 
 
@@ -65,7 +65,7 @@ def geo_velocity_conflict_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 GEO_VELOCITY_CONFLICT_SQL = f"""
 WITH a AS (SELECT event_id, card, epoch_us(auth_instant) AS t, upper(trim(country_code, {WHITESPACE_SQL})) AS country
-           FROM {_TIMED_AUTHS_FILTERED_SQL} WHERE country_code IS NOT NULL)
+           FROM {TIMED_AUTHS_SQL} WHERE country_code IS NOT NULL)
 SELECT x.event_id AS first_event, y.event_id AS second_event, x.card, x.country AS first_country,
        y.country AS second_country, ((y.t - x.t) // 60000000)::BIGINT AS minutes_apart
 FROM a x JOIN a y ON x.card = y.card AND y.t >= x.t AND y.t <= x.t + 3600000000 AND x.country <> y.country
@@ -159,6 +159,6 @@ def shared_card_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 SHARED_CARD_MEMBERS_SQL = f"""
 SELECT card, list_sort(list(DISTINCT member_id) FILTER (WHERE member_id IS NOT NULL)) AS members,
        count(*) AS auth_count, min(auth_instant) AS first_seen, max(auth_instant) AS last_seen
-FROM {_TIMED_AUTHS_SQL} WHERE length(card) >= 12
+FROM {_ALL_AUTHS_SQL} WHERE length(card) >= 12
 GROUP BY card HAVING count(DISTINCT member_id) >= 2
 """

@@ -157,7 +157,10 @@ class MarkStore:
 
     def set(self, pipeline_id: str, value: str | dt.datetime, batch_id: str, set_at: dt.datetime | None = None) -> None:
         """Write a new mark (stored as UTC text ending in ``Z``); the last write wins."""
-        text = mark_text(value if isinstance(value, dt.datetime) else parse_mark(value))
+        self.set_text(pipeline_id, mark_text(value if isinstance(value, dt.datetime) else parse_mark(value)), batch_id, set_at)
+
+    def set_text(self, pipeline_id: str, text: str, batch_id: str, set_at: dt.datetime | None = None) -> None:
+        """Write a new mark as it is, for positions that are no times, such as page numbers."""
         row = self.log().agg(F.coalesce(F.max("seq"), F.lit(0)).alias("s")).first()
         seq = int(row["s"]) + 1
         when = set_at or dt.datetime.now(dt.timezone.utc)

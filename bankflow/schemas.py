@@ -38,6 +38,8 @@ WATCHLIST = _struct(
 
 BLOCKED = _struct(("entity_id", S), ("entity_name", S), ("reason", S), ("status", S))
 
+ACCOUNT_BALANCE = _struct(("snapshot_id", L), ("account_id", S), ("member_id", S), ("balance_date", DT), ("balance", D))
+
 ADVISORY = _struct(("advisory_id", S), ("title", S), ("risk_theme", S), ("severity", S))
 
 ADVISORY_DOCUMENT = _struct(("generated_at", TS), ("advisories", T.ArrayType(ADVISORY, True)))
