@@ -33,6 +33,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _MARK = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"\s")
+# A word of digits, and further groups of digits behind it, each after one space.
+_NUMBER = re.compile(r"[(+]*+[0-9][0-9()./+-]*+")
+_MORE_GROUPS = re.compile(r"(?: [(]?[0-9][0-9()./-]*+(?=[\s,;:!?]|$))++")
 
 
 def luhn(digits: str) -> bool:
@@ -58,7 +61,10 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def marked_words(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
-    """Words outside ``known`` spans with an ``@`` or at least four digits, without punctuation around them."""
+    """Words outside ``known`` spans with an ``@`` or at least four digits, without punctuation around them.
+
+    Groups of digits with single spaces between them, as in ``555 123 4567``, are one word.
+    """
     at, spans = 0, iter(known)
     span = next(spans, None)
     while found := _MARK.search(text, at):
@@ -70,7 +76,11 @@ def marked_words(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple
         if span and span[0] < end:
             at = max(end, span[1])
             continue
-        while start < end and not text[start].isalnum():
+        if _NUMBER.fullmatch(text, start, end) and (more := _MORE_GROUPS.match(text, end)) and not (span and span[0] < more.end()):
+            at = end = more.end()
+        else:
+            more = None
+        while start < end and not text[start].isalnum() and not (more and text[start] == "("):
             start += 1
         while start < end and not text[end - 1].isalnum():
             end -= 1

@@ -126,22 +126,32 @@ def mixed_pieces(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_shar
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """Per document, ``doc_id, size, source_size, target`` and ``taken``: its words in the mix, repeats counted.
+    """Per document, ``doc_id, size, source_size, target``, ``taken``: its words in the mix, repeats counted, and ``slots``.
 
+    ``slots`` holds the slot at which each reading of the document begins, and is empty where the mix takes none of it.
     NULL texts have size 0 and NULL is a source of its own. A source's ``taken`` adds up to its
     rounded target. Repeated rows count as documents of their own.
     """
     sized, pieces = mixed_pieces(docs)
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
-    return sized.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    readings = pieces.groupBy("row", "turn").agg(F.sum("words").alias("words"), F.min_by("slot", "first_word").alias("slot"))
+    begins = [F.max(F.when(F.col("turn") == turn, F.col("slot"))) for turn in range(MAX_REPEATS)]
+    taken = readings.groupBy("row").agg(F.sum("words").alias("taken"), F.array_compact(F.array(*begins)).alias("slots"))
+    none = F.array().cast("array<long>")
+    return sized.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("slots", none).alias("slots")
+    )
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` as whole documents in the mix: each row as often as the mix takes its words, rounded.
+    """``docs`` as whole documents in training order: each row as often as the mix takes its words, rounded.
 
+    Each copy stands where the schedule begins a reading of the document, so files written from the result have the mix all along.
     Documents without words, and those of which the mix takes less than half, are left out.
-    All columns stay. Rows that share an id share the rounding.
+    All columns stay. Rows that share an id share the rounding and the slots.
     """
-    taken = words_taken(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.coalesce(F.round(F.try_divide(F.sum("taken"), F.sum("size"))), F.lit(0)).cast("int").alias("_copies"))
+    copies = F.coalesce(F.round(F.try_divide(F.sum("taken"), F.sum("size"))), F.lit(0)).cast("int")
+    begins = F.array(*[F.min(F.get("slots", F.lit(turn))) for turn in range(MAX_REPEATS)])
+    taken = words_taken(docs).groupBy(F.col("doc_id").alias("_id")).agg(copies.alias("_copies"), begins.alias("_slots"))
     found = docs.join(taken.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
+    placed = found.withColumn("_slot", F.explode(F.slice("_slots", F.lit(1), F.col("_copies")))).withColumn("_tie", F.xxhash64("text"))
+    return placed.repartitionByRange("_slot", "_tie").sortWithinPartitions("_slot", "_tie").select(docs.columns)

@@ -55,6 +55,21 @@ def test_contexts_find_values_of_other_forms(docs_of):
     assert all(not rows[41 + i].known and not rows[41 + i].learned for i in range(len(ODD_TEXTS)))
 
 
+def test_contexts_find_numbers_written_with_spaces(docs_of):
+    # Invented phone numbers, for this test only.
+    seeds = [f"you can ring +1 555 010 {1000 + i} or order {i} 20 {i} now" for i in range(40)]
+    spaced = ["ring 555 010 4567, or write", "ring (555) 010-45 67", "ring 555  010", "order 555 010 4567"]
+    rows = {r.doc_id: r for r in pd.personal_data(docs_of(seeds + spaced + seeds[:1])).collect()}
+    assert [[spaced[i][s.start : s.end] for s in rows[40 + i].learned] for i in range(4)] == [["555 010 4567"], ["(555) 010-45 67"], [], []]
+    assert all(len(rows[i].known) == 1 and not rows[i].learned for i in (*range(40), 44))
+
+
+def test_number_groups_stop_before_known_spans():
+    text = "id 12 34 56 4111111111111111 and 1234 5678x"
+    words = [text[a:b] for a, b in pd.marked_words(text, [(12, 28, "card")])]
+    assert words == ["1234", "5678x"]
+
+
 def test_report_and_empty_tables(docs_of):
     docs = docs_of(["ip 10.0.0.1 and +1 (555) 555-0100", None]).selectExpr("*", "1 as finds")
     row = next(r for r in pd.span_report(docs).collect() if r.doc_id == 0)

@@ -39,6 +39,7 @@ def test_taken_words_meet_the_targets(docs_of):
         sources[source] += row["size"]
         taken[source] += row.taken
         assert 0 <= row.taken <= 2 * row["size"]
+        assert len(row.slots) == -(-row.taken // max(1, row["size"]))
     for source, target in filled(sources).items():
         assert abs(taken[source] - target) <= 1
     assert sorted(map(tuple, found)) == sorted(map(tuple, sm.words_taken(docs.repartition(5)).collect()))
@@ -63,3 +64,11 @@ def test_whole_documents(docs_of):
     assert mixed.columns == docs.columns
     counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert abs(counts["a"] - 120) <= 1 and abs(counts["b"] - 60) <= 1
+
+
+def test_every_stretch_of_the_mixed_documents_has_the_mix(docs_of):
+    docs = docs_of([(i, "w " * 128, "ab"[i % 2]) for i in range(1200)])
+    order = [r["source"] for r in sm.mix_documents(docs).collect()]
+    share = order.count("a") / len(order)
+    assert 0.6 < share < 0.75
+    assert all(abs(order[at : at + 200].count("a") - 200 * share) <= 40 for at in range(0, len(order) - 200, 200))
