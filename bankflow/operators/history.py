@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankflow.functions.columns import card_key, clean_code, parse_iso_timestamp, utc_date
-from bankflow.operators.gold import transaction_fact
+from bankflow.operators.gold import date_key, transaction_fact
 
 STATE = ["account_count", "card_count", "home_country"]
 
@@ -51,10 +51,11 @@ def member_days(txn: DataFrame, auths: DataFrame) -> DataFrame:
 def member_history(days: DataFrame, clean: DataFrame) -> DataFrame:
     """One row per version of a member: ``valid_from``, ``valid_to`` (NULL for the latest), its number, state and number of clean transactions.
 
-    ``days`` comes from ``member_days``. Every transaction's day is among them, so it falls into exactly one version.
+    ``days`` comes from ``member_days``. Every transaction's day is among them, so it falls into exactly one version. Both sides of the
+    join grow with the members, and stored files are far smaller than their rows, so neither is ever broadcast.
     """
     dated = clean.groupBy("member_id", F.col("transaction_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    versions = days.join(dated, ["member_id", "day"], "left").groupBy("member_id", "version_number", *STATE).agg(
+    versions = days.join(dated.hint("merge"), ["member_id", "day"], "left").groupBy("member_id", "version_number", *STATE).agg(
         F.min("day").alias("valid_from"), F.coalesce(F.sum("n"), F.lit(0)).alias("txn_count")
     )
     following = F.lead("valid_from").over(Window.partitionBy("member_id").orderBy("valid_from"))
@@ -62,7 +63,10 @@ def member_history(days: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def versioned_fact(clean: DataFrame, days: DataFrame) -> DataFrame:
-    """The transaction fact with ``member_version``, the version of its member that held on the transaction's date."""
-    version = days.select("member_id", F.col("day").alias("transaction_date"), F.col("version_number").alias("member_version"))
-    tied = clean.select("transaction_id", "member_id", "transaction_date").join(version, ["member_id", "transaction_date"]).select("transaction_id", "member_version")
-    return transaction_fact(clean).join(tied, "transaction_id")
+    """The transaction fact with ``member_version``, the version of its member that held on the transaction's date.
+
+    Like the fact, ``days`` grows with the members, so it is never broadcast.
+    """
+    fact = transaction_fact(clean)
+    version = days.select("member_id", date_key("day").alias("date_key"), F.col("version_number").alias("member_version"))
+    return fact.join(version.hint("merge"), ["member_id", "date_key"]).select(*fact.columns, "member_version")

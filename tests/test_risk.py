@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from bankflow.jobs import fraud as fraud_jobs
 from bankflow.jobs import risk
 from bankflow.operators import alerts
 from bankflow.operators.compare import compare_tables
+from bankflow.operators.history import member_history, versioned_fact
 from bankflow.operators.risk_spread import spread_risk
 from bankflow.session import unique_name
 from bankflow.sinks.tables import insert_new
@@ -48,6 +50,18 @@ def test_facts_name_the_version_of_their_date(spark, tables_dir):
     assert counted == {(r.member_id, r.version_number): r.txn_count for r in history.collect() if r.txn_count}
 
 
+def test_history_joins_never_broadcast(spark):
+    day = dt.date(2025, 11, 3)
+    days = spark.createDataFrame([("M1", day, 1, 0, "US", 1)], "member_id string, day date, account_count long, card_count long, home_country string, version_number int")
+    clean = spark.createDataFrame(
+        [("T1", day, "M1", "A1", "DEBIT", "ATM", "US", 5)],
+        "transaction_id string, transaction_date date, member_id string, account_id string, transaction_type string, channel string, country_code string, amount long",
+    )
+    for rows in (member_history(days, clean), versioned_fact(clean, days)):
+        assert "Broadcast" not in spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
+        assert rows.count() == 1
+
+
 def test_equal_copies_and_swapped_copies(spark):
     schema = "id long, a double, b string"
     left = spark.createDataFrame([(1, float("nan"), None), (2, 1.0, "x"), (3, 2.0, "Y"), (4, None, "")], schema)
