@@ -127,11 +127,11 @@ def batch_lineage(bronze: DataFrame, events: DataFrame, pipeline_id: str | None
 def committed_rows(bronze: DataFrame, events: DataFrame, pipeline_id: str | None = None) -> DataFrame:
     """Bronze rows of committed batches only, which is what downstream readers should see.
 
-    The set of committed batch ids is one row per batch; the semi-join keeps the bronze
-    columns unchanged.
+    The set of committed batch ids is one row per batch, so it is broadcast: a shuffle by batch
+    would bring all rows of a batch into one task. The semi-join keeps the bronze columns unchanged.
     """
     committed = batch_lineage(bronze, events, pipeline_id).where(F.col("committed")).select(F.col("batch_id").alias("_batch_id"))
-    return bronze.join(committed, "_batch_id", "left_semi").select(*bronze.columns)
+    return bronze.join(F.broadcast(committed), "_batch_id", "left_semi").select(*bronze.columns)
 
 
 def stored_tables(spark: SparkSession, names: list[str]) -> DataFrame:

@@ -177,3 +177,20 @@ def test_unchanged_cash_report_without_a_member_is_left_alone(spark):
     assert cash_report_changes(filed, filed).count() == 0
     changes = cash_report_changes(filed, filed.where("member_id = 'M1'")).collect()
     assert [(r.member_id, r.action) for r in changes] == [(None, "withdraw")]
+
+
+def test_committed_rows_are_not_shuffled_by_batch(spark):
+    from bankflow import schemas
+    from bankflow.operators.ops_reports import committed_rows
+
+    bronze = spark.createDataFrame([("a", "B1"), ("b", "B1"), ("c", "B2")], "v string, _batch_id string")
+    events = spark.createDataFrame([("r1", "p", "B1", "SUCCESS", 2, dt.datetime(2026, 1, 2))], schemas.AUDIT_EVENT)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        rows = committed_rows(bronze, events, "p")
+        assert "BroadcastHashJoin" in spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
+        assert sorted(r["v"] for r in rows.collect()) == ["a", "b"]
+    finally:
+        spark.conf.set(key, previous)
