@@ -69,22 +69,36 @@ def members_from_activity(activity: DataFrame) -> DataFrame:
     )
 
 
+def _rows_changed(new: DataFrame, before: DataFrame) -> int:
+    """How many rows of ``new`` have no equal in ``before``, copies counted. Rows are compared by two 64-bit hashes, so only these are shuffled."""
+    columns = [F.col(c) for c in new.columns]
+    # Hashes pass over NULLs, so which columns are NULL is hashed as well.
+    values = [c.isNull() for c in columns] + columns
+    hashes = lambda rows, n: rows.select(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"), F.lit(n).alias("n"))
+    surplus = hashes(new, 1).unionByName(hashes(before, -1)).groupBy("a", "b").agg(F.sum("n").alias("n")).where("n > 0")
+    return surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def _replace(rows: DataFrame, name: str, partition: str, touched: list) -> None:
+    """Replace the ``touched`` partitions of table ``name`` by ``rows``."""
+    write_partitions(rows, name, partition)
+    left = {r[0] for r in rows.select(partition).distinct().collect()}
+    for value in [v for v in touched if v not in left]:
+        write_partitions(rows.limit(0), name, partition, value=str(value))
+
+
 def _store(spark: SparkSession, rows: DataFrame, name: str, partition: str | None = None, touched: list | None = None) -> TableChange:
-    """Replace table ``name``, or its ``touched`` partitions, by ``rows``."""
-    new, _ = materialize(rows, "refreshed")
-    held = table_exists(spark, name)
-    before = spark.table(name) if held else None
-    if held and partition:
-        before = before.where(F.col(partition).isin(touched))
-    changed = new.exceptAll(before.select(new.columns)).count() if held else new.count()
+    """Replace table ``name``, or its ``touched`` partitions, by ``rows``, which are worked out more than once and don't read that table."""
+    changed = None
+    if table_exists(spark, name):
+        before = spark.table(name)
+        changed = _rows_changed(rows, before.where(F.col(partition).isin(touched)) if partition else before)
     if partition is None:
-        save_table(new, name, mode="overwrite")
+        save_table(rows, name, mode="overwrite")
     else:
-        write_partitions(new, name, partition)
-        left = {r[0] for r in new.select(partition).distinct().collect()}
-        for value in [v for v in touched if v not in left]:
-            write_partitions(new.limit(0), name, partition, value=str(value))
-    return TableChange(name.rpartition(".")[2], spark.table(name).count(), changed)
+        _replace(rows, name, partition, touched)
+    count = spark.table(name).count()
+    return TableChange(name.rpartition(".")[2], count, count if changed is None else changed)
 
 
 def _record_activity(spark: SparkSession, schema: str, activity: DataFrame, batch_id: str) -> None:
@@ -126,30 +140,31 @@ def refresh(
         days = days.unionByName(stored.join(ids, "transaction_id", "left_semi").select(day))
     touched = sorted(r[0] for r in days.distinct().collect())
     if stored is not None:
-        others = stored.where(F.col(day).isin(touched)).join(ids, "transaction_id", "left_anti")
+        others, _ = materialize(stored.where(F.col(day).isin(touched)).join(ids, "transaction_id", "left_anti"), "unchanged")
         current = others.unionByName(current)
-    _store(spark, current, versions, day, touched)
+    _replace(current, versions, day, touched)
     clean = silver.clean_transactions(spark.table(versions).where(F.col(day).isin(touched)))
     changes = [TableChange(BRONZE, bronze.count(), added.count()), _store(spark, clean, table("silver_transactions_clean"), day, touched)]
     clean = spark.table(table("silver_transactions_clean")).where(F.col(day).isin(touched))
 
-    # Gold: dimensions first, then what refers to them.
+    # Gold: dimensions first, then what refers to them. Aggregates are written once before they are compared and stored.
+    once = lambda rows: materialize(rows, "refreshed")[0]
     _record_activity(spark, schema, transaction_activity(added), batch_id)
     if auths is not None:
         _record_activity(spark, schema, card_activity(auths), f"{batch_id}-cards")
     activity = spark.table(table("member_activity"))
     if withdrawn:
         activity = activity.where(F.col("_batch_id") != withdrawn)
-    changes.append(_store(spark, members_from_activity(activity), table("member_dimension")))
-    changes.append(_store(spark, gold.date_dimension(bronze), table("date_dimension")))
+    changes.append(_store(spark, once(members_from_activity(activity)), table("member_dimension")))
+    changes.append(_store(spark, once(gold.date_dimension(bronze)), table("date_dimension")))
     fact = gold.transaction_fact(clean)
     for key, dimension in (("member_id", "member_dimension"), ("date_key", "date_dimension")):
         lost = fact.join(spark.table(table(dimension)), key, "left_anti").count()
         if lost:
             raise ValueError(f"{lost} transactions have a {key} that {dimension} lacks")
     changes.append(_store(spark, fact, table("transaction_fact"), "date_key", [int(f"{d:%Y%m%d}") for d in touched]))
-    changes.append(_store(spark, gold.daily_member_summary(clean), table("daily_member_summary"), day, touched))
-    changes.append(_store(spark, fraud.ctr_daily_cash(clean), table("ctr_daily_cash"), day, touched))
+    changes.append(_store(spark, once(gold.daily_member_summary(clean)), table("daily_member_summary"), day, touched))
+    changes.append(_store(spark, once(fraud.ctr_daily_cash(clean)), table("ctr_daily_cash"), day, touched))
     OpsTables(spark, f"{schema}_ops").audit.append(run.run_id, PIPELINE, batch_id, SUCCESS, changes[0].rows_changed, run.clock)
     return changes
 

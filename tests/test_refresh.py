@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bankflow.operators import fraud, gold, silver
 from bankflow.plans import ingest as plans
-from bankflow.plans.refresh import BRONZE, refresh, repair_batch
+from bankflow.plans.refresh import BRONZE, _rows_changed, refresh, repair_batch
 from bankflow.session import unique_name
 from tests.test_ingest import CLOCK, HEADER, _write
 
@@ -65,3 +65,12 @@ def test_moved_withdrawn_and_repaired_transactions(spark, tmp_path):
     assert again.records_processed == 0
     events = ops.audit.events().where(F.col("batch_id").isin("b2", "b4") & (F.col("pipeline_id") == "core_txn")).collect()
     assert sorted((e.batch_id, e.status, e.records_processed) for e in events) == [("b2", "SUCCESS", 3), ("b2", "WITHDRAWN", 3), ("b4", "SUCCESS", 1)]
+
+
+def test_changed_rows_count_copies_and_nulls(spark):
+    rows = lambda *values: spark.createDataFrame(values, "a string, b string, n int")
+    held = rows(("x", None, 1), ("y", "y", 2), ("y", "y", 2))
+    assert _rows_changed(held, held) == 0
+    assert _rows_changed(rows((None, "x", 1), ("y", "y", 2)), held) == 1
+    assert _rows_changed(rows(*[("y", "y", 2)] * 4), held) == 2
+    assert _rows_changed(held.limit(0), held) == 0
