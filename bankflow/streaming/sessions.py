@@ -2,69 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from bankflow.functions.columns import money, parse_iso_timestamp
 from bankflow.operators.fraud import card_key
-from bankflow.sinks.tables import write_partitions
+from bankflow.sinks.tables import table_exists, write_partitions
 from bankflow.streaming.cards import _start, auth_file_stream, epoch_batch_id
 
 GAP_US = 30 * 60 * 1_000_000
 ALERT_AT = 5
 
-_STATE = "ids array<string>, times array<long>, cents array<long>, merchants array<string>, told array<boolean>"
-_FOUND = "card string, ended boolean, first long, last long, auths long, cents long, merchants long, alert long"
-
-
-def spells(events: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Cut events, whose second field is their time, into runs without a gap of ``GAP_US`` or more."""
-    run: list[tuple] = []
-    for event in sorted(events, key=lambda e: e[1]):
-        if run and event[1] - run[-1][1] >= GAP_US:
-            yield run
-            run = []
-        run.append(event)
-    if run:
-        yield run
 
+def place_in_sessions(auths: DataFrame) -> DataFrame:
+    """Each authorisation once per event id, with its session: ``session`` (a number within the card), ``last``, ``alert`` and ``told``.
 
-def follow_card(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a card's new authorisations to its open sessions; give alerts that are due and sessions that have ended.
-
-    The state holds the authorisations of open sessions only, once per event id. A session has ended when the watermark is a gap past its last
-    authorisation, since whatever still arrives is later than that. ``told`` marks authorisations of sessions already
-    alerted, so two sessions that a late record joins give no second alert.
+    ``alert`` is the time of the session's authorisation number ``ALERT_AT``, NULL if it has fewer. ``told`` is true for the
+    whole session if it is for one of its authorisations.
     """
-    events = {e[0]: e for e in zip(*state.get)} if state.exists else {}
-    for batch in batches:
-        for event in zip(batch["event_id"], batch["t"].tolist(), batch["cents"].tolist(), batch["merchant_id"]):
-            events.setdefault(event[0], (*event, False))
-    watermark, found, still_open = state.getCurrentWatermarkMs() * 1000, [], []
-    for run in spells(events.values()):
-        ended, told = run[-1][1] + GAP_US <= watermark, any(e[4] for e in run)
-        alert = run[ALERT_AT - 1][1] if len(run) >= ALERT_AT else None
-        row = (run[0][1], run[-1][1], len(run), sum(e[2] for e in run), len({e[3] for e in run if e[3] is not None}), alert)
-        if alert is not None and not told:
-            found.append((key[0], False, *row))
-        if ended:
-            found.append((key[0], True, *row))
-        else:
-            still_open += [(*e[:4], told or alert is not None) for e in run]
-    if still_open:
-        state.update(tuple(map(list, zip(*still_open))))
-        first_end = min(run[-1][1] for run in spells(still_open)) + GAP_US
-        state.setTimeoutTimestamp(first_end // 1000 + 1)
-    elif state.exists:
-        state.remove()
-    if found:
-        rows = pd.DataFrame(found, columns=["card", "ended", "first", "last", "auths", "cents", "merchants", "alert"])
-        yield rows.astype({"alert": "Int64"})
+    # All further steps keep a card's rows together, so they are shuffled once.
+    once = auths.repartition("card").groupBy("card", "event_id").agg(
+        F.min(F.struct("t", "cents", "merchant_id")).alias("a"), F.bool_or("told").alias("told")
+    ).select("card", "event_id", "a.*", "told")
+    in_order = Window.partitionBy("card").orderBy("t", "event_id")
+    number, before = F.row_number().over(in_order), F.lag("t").over(in_order)
+    numbered = once.select("*", number.alias("n"), (before.isNull() | (F.col("t") - before >= GAP_US)).alias("starts"))
+    session = F.max(F.when(F.col("starts"), F.col("n"))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    whole = Window.partitionBy("card", "session")
+    fifth = F.when(F.col("n") - F.col("session") == ALERT_AT - 1, F.col("t"))
+    return numbered.withColumn("session", session).select(
+        "card", "event_id", "t", "cents", "merchant_id", "session",
+        F.max("t").over(whole).alias("last"), F.max(fifth).over(whole).alias("alert"), F.bool_or("told").over(whole).alias("told"),
+    )
 
 
 def start_card_sessions(
@@ -83,21 +53,45 @@ def start_card_sessions(
     one a row with ``ended`` false tells the fraud desk, with the session as known by then; when it is over, a row with ``ended`` true
     holds its final figures. Records may arrive in any order up to ``allowance`` behind the latest one. Authorisations
     without a card or a readable time are left out.
+
+    The authorisations of open sessions are kept in two tables beside ``target``, ``<target>_open_0`` and ``_1``. Micro-batches write them in turn, each
+    from the other one, so a replayed micro-batch finds what it started from. They mark sessions already alerted, so two sessions
+    that a late record joins give no second alert.
     """
     auths = auth_file_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     timed = auths.select(
-        card_key("card_number").alias("card"), "event_id", parse_iso_timestamp("auth_ts").alias("auth_instant"), "merchant_id",
-        F.coalesce((money("auth_amount") * 100).cast("long"), F.lit(0)).alias("cents"),
-    )
-    events = timed.where("card IS NOT NULL AND auth_instant IS NOT NULL").withWatermark("auth_instant", allowance).withColumn("t", F.unix_micros("auth_instant"))
-    found = events.groupBy("card").applyInPandasWithState(follow_card, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    rows = found.select(
-        "card", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "auths",
-        (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("amount"), "merchants", F.timestamp_micros("alert").alias("alert_at"), "ended",
-    )
+        card_key("card_number").alias("card"), "event_id", F.unix_micros(parse_iso_timestamp("auth_ts")).alias("t"),
+        F.coalesce((money("auth_amount") * 100).cast("long"), F.lit(0)).alias("cents"), "merchant_id", F.lit(False).alias("told"),
+    ).where("card IS NOT NULL AND t IS NOT NULL")
+    stream = epoch_batch_id(checkpoint, 0)
 
-    def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = epoch_batch_id(checkpoint, epoch_id)
-        write_partitions(batch.withColumn("_batch_id", F.lit(batch_id)), target, "_batch_id", value=batch_id)
+    def limit(rows: DataFrame) -> int | None:
+        """The time before which nothing is expected any more. The latest authorisation's session is always open, so open ones tell it."""
+        return rows.agg(F.unix_micros(F.timestamp_micros(F.max("t")) - F.expr(f"INTERVAL '{allowance}'"))).first()[0]
 
-    return _start(rows.writeStream.outputMode("append").foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        session, batch_id = batch.sparkSession, epoch_batch_id(checkpoint, epoch_id)
+        before, after = (f"{target}_open_{number % 2}" for number in (epoch_id - 1, epoch_id))
+        if epoch_id and table_exists(session, before):
+            known = session.table(before).where(F.col("_batch_id") == stream).drop("_batch_id")
+            expected = limit(known)
+            batch = known.unionByName(batch if expected is None else batch.where(F.col("t") >= expected))
+        placed = place_in_sessions(batch).persist()
+        try:
+            ended = F.col("last") + GAP_US <= F.lit(limit(placed))
+            sessions = placed.groupBy("card", "session", "last", "alert", "told").agg(
+                F.min("t").alias("first"), F.count(F.lit(1)).alias("auths"), F.sum("cents").alias("cents"), F.count_distinct("merchant_id").alias("merchants")
+            )
+            due = F.when(F.col("alert").isNotNull() & ~F.col("told"), F.lit(False))
+            found = sessions.select(
+                "card", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"), "auths",
+                (F.col("cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("amount"), "merchants", F.timestamp_micros("alert").alias("alert_at"),
+                F.explode(F.array_compact(F.array(due, F.when(ended, F.lit(True))))).alias("ended"), F.lit(batch_id).alias("_batch_id"),
+            )
+            write_partitions(found, target, "_batch_id", value=batch_id)
+            still_open = placed.where(~ended).select("card", "event_id", "t", "cents", "merchant_id", (F.col("told") | F.col("alert").isNotNull()).alias("told"))
+            write_partitions(still_open.withColumn("_batch_id", F.lit(stream)), after, "_batch_id", value=stream)
+        finally:
+            placed.unpersist()
+
+    return _start(timed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)

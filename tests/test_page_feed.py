@@ -88,3 +88,20 @@ def test_sessions_of_shuffled_records(spark, tmp_path):
     assert alerts and all(r.auths >= 5 for r in alerts)
     for (card, first), (end, auths, _) in want.items():
         assert auths < 5 or any(a.card == card and first <= seconds(a.session_start) <= end for a in alerts)
+
+
+def test_only_open_sessions_are_kept_between_runs(spark, tmp_path):
+    # Made-up authorisations: five a minute apart, a copy and a sixth that arrive later, and one of the next day.
+    record = lambda name, time: json.dumps({"event_id": name, "card_number": "4 1", "auth_ts": f"2025-11-{time}:00Z", "auth_amount": 1.0})
+    files = [[record(f"e{n}", f"01T10:0{n}") for n in range(5)], [record("e0", "01T10:00"), record("e5", "01T10:05")], [record("next", "02T10:00")]]
+    folder, target = tmp_path / "auths", f"{unique_name('streams')}.sessions"
+    folder.mkdir()
+    for number, lines in enumerate(files):
+        (folder / f"{number}.json").write_text("\n".join(lines))
+        start_card_sessions(spark, str(folder), target, str(tmp_path / "ckpt"), allowance="1 hour").awaitTermination()
+        kept_in = f"{target}_open_{number % 2}"
+        # The stream writes from a session of its own, so this one has to look again.
+        spark.catalog.refreshTable(kept_in)
+        kept = sorted(r.event_id for r in spark.table(kept_in).collect())
+        assert kept == (["next"] if number == 2 else [f"e{n}" for n in range(5 + number)])
+    assert sorted((r.ended, r.auths) for r in spark.table(target).collect()) == [(False, 5), (True, 6)]
