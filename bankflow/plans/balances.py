@@ -18,7 +18,7 @@ from bankflow.operators.quality import NullCheck, run_report
 from bankflow.plans.ingest import OpsTables, RunSettings
 from bankflow.session import use_utc
 from bankflow.sinks.tables import save_table, write_partitions
-from bankflow.sources.pages import register_pages
+from bankflow.sources.pages import PAGES_PER_TASK, register_pages
 
 PIPELINE = "balances"
 CHECKS = [NullCheck("account_id")]
@@ -50,7 +50,7 @@ def store_pages(pages: DataFrame, target: str, ops: OpsTables, run: RunSettings
         raise
 
 
-def load_balances(spark: SparkSession, feed: str, target: str, ops: OpsTables, run: RunSettings = RunSettings(), *, pages_per_task: int = 16) -> int:
+def load_balances(spark: SparkSession, feed: str, target: str, ops: OpsTables, run: RunSettings = RunSettings(), *, pages_per_task: int = PAGES_PER_TASK) -> int:
     """Load every page that ``feed`` holds beyond the stored position, in one pass."""
     use_utc(spark)
     register_pages(spark)
@@ -58,7 +58,7 @@ def load_balances(spark: SparkSession, feed: str, target: str, ops: OpsTables, r
     return store_pages(reader.load(feed), target, ops, run)
 
 
-def start_balance_stream(spark: SparkSession, feed: str, target: str, ops: OpsTables, checkpoint: str, *, pages_per_task: int = 16, available_now: bool = True) -> StreamingQuery:
+def start_balance_stream(spark: SparkSession, feed: str, target: str, ops: OpsTables, checkpoint: str, *, pages_per_task: int = PAGES_PER_TASK, available_now: bool = True) -> StreamingQuery:
     """Go on from the stored position as pages arrive.
 
     ``available_now`` loads the present pages and stops. After a run that failed, it finishes that run's pages, and the next one loads those after them.

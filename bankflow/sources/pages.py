@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 PAGE_NAME = re.compile(r"page-(\d+)\.json")
+#: Starting a task's Python worker takes as long as reading dozens of pages.
+PAGES_PER_TASK = 128
 
 
 def page_name(number: int) -> str:
@@ -50,7 +52,7 @@ class _Pages:
     def __init__(self, options: dict):
         self.path = options["path"]
         self.first = int(options.get("firstpage", 0))
-        self.per_task = int(options.get("pagespertask", 16))
+        self.per_task = int(options.get("pagespertask", PAGES_PER_TASK))
 
     def ranges(self, first: int, end: int) -> list[PageRange]:
         return [PageRange(at, min(at + self.per_task, end)) for at in range(first, end, self.per_task)]

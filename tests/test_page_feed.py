@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from bankflow.plans import balances
 from bankflow.plans.ingest import OpsTables
 from bankflow.session import unique_name
-from bankflow.sources.pages import page_name
+from bankflow.sources.pages import PageReader, page_name
 from bankflow.streaming.sessions import start_card_sessions
 
 
@@ -57,6 +57,13 @@ def test_pages_land_once_whatever_stops(spark, tmp_path, monkeypatch):
     assert {(r.status, r.records_processed) for r in ops.audit.events().collect()} >= {("SUCCESS", 30), ("FAILED", None), ("SUCCESS", 5)}
 
 
+def test_long_feeds_are_read_by_few_tasks(tmp_path):
+    _page(tmp_path, 9_999, [1])
+    parts = PageReader({"path": str(tmp_path)}).partitions()
+    assert [part.first for part in parts[1:]] == [part.end for part in parts[:-1]]
+    assert (parts[0].first, parts[-1].end) == (0, 10_000) and len(parts) < 100
+
+
 def test_sessions_of_shuffled_records(spark, tmp_path):
     rng, start = random.Random(5), dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
     steps = (0, 60, 1799, 1800, 1801, 9000)
