@@ -29,9 +29,9 @@ def active_totals(
     own; rows with a NULL time are left out. The sums replace columns of the same names.
     """
     names = [name for _, values in spans for name in values]
-    row_keys = [f"_key{i}" for i in range(len(keys))]
     base = df.select(
-        *[F.col(k).alias(alias) for k, alias in zip(keys, row_keys)],
+        # A struct is never NULL, so NULL keys join by plain equality, and rows needn't be shuffled again for it.
+        F.struct(*keys).alias("_key"),
         F.struct(*[c for c in df.columns if c not in names]).alias("_row"),
         F.unix_micros(F.col(ts)).alias("_time"),
         *[end.alias(f"_end{i}") for i, (end, _) in enumerate(spans)],
@@ -49,20 +49,18 @@ def active_totals(
         )
         for i, (_, values) in enumerate(spans)
     ]
-    points = base.select(*row_keys, F.explode(F.array(enter, *leave)).alias("_point")).select(*row_keys, "_point.*")
+    points = base.select("_key", F.explode(F.array(enter, *leave)).alias("_point")).select("_key", "_point.*")
     points = points.withColumn("_slice", F.floor(F.col("_time") / F.lit(slice_us)))
 
-    slices = points.groupBy(*row_keys, "_slice").agg(*[F.sum(name).alias(name) for name in names])
-    before = Window.partitionBy(*row_keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = points.groupBy("_key", "_slice").agg(F.bool_or(F.col("_row").isNotNull()).alias("_asked"), *[F.sum(name).alias(name) for name in names])
+    before = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier = slices.select(
-        *[F.col(k).alias(f"{k}_of") for k in row_keys], F.col("_slice").alias("_slice_of"),
+        F.col("_key").alias("_key_of"), F.col("_slice").alias("_slice_of"), "_asked",
         *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_before_{name}") for name in names],
-    )
-    inside = Window.partitionBy(*row_keys, "_slice").orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
-    running = points.select(*row_keys, "_slice", "_row", *[F.coalesce(F.sum(name).over(inside), F.lit(0)).alias(name) for name in names])
-    same_slice = F.col("_slice") == F.col("_slice_of")
-    for k in row_keys:
-        same_slice = same_slice & F.col(k).eqNullSafe(F.col(f"{k}_of"))
+    ).where("_asked").drop("_asked")
+    inside = Window.partitionBy("_key", "_slice").orderBy("_time").rangeBetween(Window.unboundedPreceding, 0)
+    running = points.select("_key", "_slice", "_row", *[F.coalesce(F.sum(name).over(inside), F.lit(0)).alias(name) for name in names])
+    same_slice = (F.col("_key") == F.col("_key_of")) & (F.col("_slice") == F.col("_slice_of"))
     joined = running.where(F.col("_row").isNotNull()).join(earlier, same_slice)
     return joined.select("_row.*", *[(F.col(name) + F.col(f"_before_{name}")).alias(name) for name in names])
 

@@ -306,3 +306,18 @@ def test_trailing_totals_split_hot_key_exactly(spark):
             inside = [a for _, k2, t2, a in rows if k2 == k and (t - hour <= t2 if inclusive else t - hour < t2) and t2 <= t]
             present = [a for a in inside if a is not None]
             assert got[rid] == (len(inside), sum(present) if present else None), rid
+
+
+def test_running_totals_shuffle_rows_once(spark):
+    from bankflow.operators.windows import trailing_totals
+
+    df = spark.range(10).select(F.col("id").cast("string").alias("k"), F.timestamp_seconds("id").alias("t"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        plan = trailing_totals(df, ["k"], "t", 3_600_000_000, {})._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    # One for the rows, and three for the totals of slices: added up, ordered by key, and brought to the rows.
+    assert plan.count("Exchange hashpartitioning") == 4
