@@ -6,8 +6,8 @@ kept as one small summary per bronze batch, from which the member dimension is a
 full rebuild from bronze would give.
 
 Tables of a ``schema``: bronze_transactions, silver_transactions_clean, member_dimension, date_dimension, transaction_fact,
-daily_member_summary and ctr_daily_cash. Beside them lie the layers' own records: transaction_versions (latest versions as loaded) and
-member_activity. All writes replace whole partitions, so a stopped refresh is mended by running it again.
+daily_member_summary and ctr_daily_cash. Beside them lies the layers' own record, member_activity. All writes replace whole partitions, so
+a stopped refresh is mended by running it again.
 """
 
 from __future__ import annotations
@@ -79,26 +79,54 @@ def _rows_changed(new: DataFrame, before: DataFrame) -> int:
     return surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
-def _replace(rows: DataFrame, name: str, partition: str, touched: list) -> None:
-    """Replace the ``touched`` partitions of table ``name`` by ``rows``."""
+def _replace(rows: DataFrame, name: str, partition: str, touched: list, left: set | None = None) -> None:
+    """Replace the ``touched`` partitions of table ``name`` by ``rows``, which hold the partitions ``left``."""
+    if left is None:
+        left = {r[0] for r in rows.select(partition).distinct().collect()}
     write_partitions(rows, name, partition)
-    left = {r[0] for r in rows.select(partition).distinct().collect()}
-    for value in [v for v in touched if v not in left]:
-        write_partitions(rows.limit(0), name, partition, value=str(value))
+    spark = rows.sparkSession
+    held = {r[0] for r in spark.table(name).select(partition).distinct().collect()}
+    for value in [v for v in touched if v in held and v not in left]:
+        write_partitions(spark.createDataFrame([], rows.schema), name, partition, value=str(value))
 
 
-def _store(spark: SparkSession, rows: DataFrame, name: str, partition: str | None = None, touched: list | None = None) -> TableChange:
-    """Replace table ``name``, or its ``touched`` partitions, by ``rows``, which are worked out more than once and don't read that table."""
-    changed = None
+def _store(spark: SparkSession, rows: DataFrame, name: str, partition: str | None = None, touched: list | None = None, changed: DataFrame | None = None) -> TableChange:
+    """Replace table ``name``, or its ``touched`` partitions, by ``rows``, which are worked out more than once and don't read that table.
+
+    ``changed`` are those of ``rows`` that may differ from what the table holds, all if not given.
+    """
+    differing = None
     if table_exists(spark, name):
         before = spark.table(name)
-        changed = _rows_changed(rows, before.where(F.col(partition).isin(touched)) if partition else before)
+        differing = _rows_changed(rows if changed is None else changed, before.where(F.col(partition).isin(touched)) if partition else before)
     if partition is None:
         save_table(rows, name, mode="overwrite")
     else:
         _replace(rows, name, partition, touched)
     count = spark.table(name).count()
-    return TableChange(name.rpartition(".")[2], count, count if changed is None else changed)
+    return TableChange(name.rpartition(".")[2], count, count if differing is None else differing)
+
+
+def _store_clean(spark: SparkSession, current: DataFrame, ids: DataFrame, name: str, touched: list) -> TableChange:
+    """Put ``current``, the clean latest versions of the transactions ``ids``, in the place of those that table ``name`` holds."""
+    day, differing = "transaction_date", None
+    rows, left = current, {r[0] for r in current.select(day).distinct().collect()}
+    if table_exists(spark, name):
+        before = spark.table(name).where(F.col(day).isin(touched))
+        differing = _rows_changed(current, before)
+        others = before.join(ids, "transaction_id", "left_anti")
+        emptied = [d for d in touched if d not in left]
+        if emptied:
+            left |= {r[0] for r in others.where(F.col(day).isin(emptied)).select(day).distinct().collect()}
+        rows = others.unionByName(current)
+    _replace(_by_partition(rows, day), name, day, touched, left)
+    count = spark.table(name).count()
+    return TableChange(name.rpartition(".")[2], count, count if differing is None else differing)
+
+
+def _by_partition(rows: DataFrame, partition: str) -> DataFrame:
+    """``rows`` dealt out so that a task holds few partitions and writes few files. Spark splits large partitions among tasks."""
+    return rows.hint("rebalance", F.col(partition))
 
 
 def _record_activity(spark: SparkSession, schema: str, activity: DataFrame, batch_id: str) -> None:
@@ -123,32 +151,19 @@ def refresh(
     named = spark.table(table(BRONZE)).where(F.col("_batch_id").isin([b for b in (batch_id, withdrawn) if b]))
     ids, _ = materialize(named.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct(), "changed_ids")
 
-    # Silver: latest versions of the changed ids, on the dates where they stand or stood.
-    day = "transaction_date"
-    columns = schemas.TRANSACTION.fieldNames()
-    versions, stored = table("transaction_versions"), None
-    if table_exists(spark, versions):
-        stored = spark.table(versions)
-    if withdrawn or stored is None:
-        candidates = bronze.select(columns).join(ids, "transaction_id", "left_semi")
-    else:
-        candidates = stored.select(columns).join(ids, "transaction_id", "left_semi").unionByName(added.select(columns))
-    current = silver.latest_versions(candidates, with_count=False).withColumn(day, utc_date("transaction_timestamp"))
-    current, _ = materialize(current, "current")
-    days = current.select(day)
-    if stored is not None:
-        days = days.unionByName(stored.join(ids, "transaction_id", "left_semi").select(day))
-    touched = sorted(r[0] for r in days.distinct().collect())
-    if stored is not None:
-        others, _ = materialize(stored.where(F.col(day).isin(touched)).join(ids, "transaction_id", "left_anti"), "unchanged")
-        current = others.unionByName(current)
-    _replace(current, versions, day, touched)
-    clean = silver.clean_transactions(spark.table(versions).where(F.col(day).isin(touched)))
-    changes = [TableChange(BRONZE, bronze.count(), added.count()), _store(spark, clean, table("silver_transactions_clean"), day, touched)]
-    clean = spark.table(table("silver_transactions_clean")).where(F.col(day).isin(touched))
+    # Silver: latest versions of the changed ids, on the dates where any of their versions ever stood.
+    day, silver_table = "transaction_date", table("silver_transactions_clean")
+    versions = spark.table(table(BRONZE)).where(F.col("transaction_id").isNotNull()).select(*schemas.TRANSACTION.fieldNames(), "_batch_id")
+    if table_exists(spark, silver_table):
+        versions, _ = materialize(versions.join(ids, "transaction_id", "left_semi"), "versions")
+    touched = sorted(r[0] for r in versions.select(utc_date("transaction_timestamp")).distinct().collect())
+    counted = versions.where(F.col("_batch_id") != withdrawn) if withdrawn else versions
+    current, _ = materialize(silver.silver_transactions(counted), "current")
+    changes = [TableChange(BRONZE, bronze.count(), added.count()), _store_clean(spark, current, ids, silver_table, touched)]
+    clean = spark.table(silver_table).where(F.col(day).isin(touched))
 
     # Gold: dimensions first, then what refers to them. Aggregates are written once before they are compared and stored.
-    once = lambda rows: materialize(rows, "refreshed")[0]
+    once = lambda rows, partition=None: materialize(_by_partition(rows, partition) if partition else rows, "refreshed")[0]
     _record_activity(spark, schema, transaction_activity(added), batch_id)
     if auths is not None:
         _record_activity(spark, schema, card_activity(auths), f"{batch_id}-cards")
@@ -159,12 +174,12 @@ def refresh(
     changes.append(_store(spark, once(gold.date_dimension(bronze)), table("date_dimension")))
     fact = gold.transaction_fact(clean)
     for key, dimension in (("member_id", "member_dimension"), ("date_key", "date_dimension")):
-        lost = fact.join(spark.table(table(dimension)), key, "left_anti").count()
+        lost = fact.groupBy(key).count().join(spark.table(table(dimension)), key, "left_anti").agg(F.sum("count")).first()[0]
         if lost:
             raise ValueError(f"{lost} transactions have a {key} that {dimension} lacks")
-    changes.append(_store(spark, fact, table("transaction_fact"), "date_key", [int(f"{d:%Y%m%d}") for d in touched]))
-    changes.append(_store(spark, once(gold.daily_member_summary(clean)), table("daily_member_summary"), day, touched))
-    changes.append(_store(spark, once(fraud.ctr_daily_cash(clean)), table("ctr_daily_cash"), day, touched))
+    changes.append(_store(spark, fact, table("transaction_fact"), "date_key", [int(f"{d:%Y%m%d}") for d in touched], gold.transaction_fact(current)))
+    changes.append(_store(spark, once(gold.daily_member_summary(clean), day), table("daily_member_summary"), day, touched))
+    changes.append(_store(spark, once(fraud.ctr_daily_cash(clean), day), table("ctr_daily_cash"), day, touched))
     OpsTables(spark, f"{schema}_ops").audit.append(run.run_id, PIPELINE, batch_id, SUCCESS, changes[0].rows_changed, run.clock)
     return changes
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from bankflow.operators import fraud, gold, silver
@@ -67,6 +68,23 @@ def test_moved_withdrawn_and_repaired_transactions(spark, tmp_path):
     assert sorted((e.batch_id, e.status, e.records_processed) for e in events) == [("b2", "SUCCESS", 3), ("b2", "WITHDRAWN", 3), ("b4", "SUCCESS", 1)]
 
 
+def test_a_stopped_refresh_is_mended_on_every_day(spark, tmp_path, monkeypatch):
+    schema = unique_name("lake")
+    auths = spark.createDataFrame([("E1", "40001", "M1", "2025-11-09T00:00:00Z")], "event_id string, card_number string, member_id string, auth_ts string")
+    ops = plans.OpsTables(spark, f"{schema}_ops")
+    # T1 moves from the first day to the fifth, and the refresh stops between silver and gold.
+    for name, day in (("b1", 1), ("b2", 5)):
+        folder = _write(str(tmp_path / name), "a.csv", [HEADER, _row("T1", "M1", day, "CASH_DEPOSIT", 12000, day), _row(f"T{day + 1}", "M2", 3, "ATM", 7, day)])
+        plans.run_transactions_incremental(spark, folder, f"{schema}.{BRONZE}", ops, plans.RunSettings(name, CLOCK))
+        if name == "b2":
+            with monkeypatch.context() as stop:
+                stop.setattr("bankflow.plans.refresh._record_activity", lambda *args: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    refresh(spark, schema, name)
+        refresh(spark, schema, name, auths if name == "b1" else None)
+        _assert_rebuilt(spark, schema, auths)
+
+
 def test_changed_rows_count_copies_and_nulls(spark):
     rows = lambda *values: spark.createDataFrame(values, "a string, b string, n int")
     held = rows(("x", None, 1), ("y", "y", 2), ("y", "y", 2))
